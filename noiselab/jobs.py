@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noiselab.plans import dashboard as dash
 from noiselab.plans import exploration as expl
+from noiselab.plans import ingest as ing
 from noiselab.plans import fleet as fl
 from noiselab.plans import quality as qual
 from noiselab.plans import weather as wx
 from noiselab.schemas import FULL_WINDOW, SHORT_WINDOW, WEATHER_WINDOW
-from noiselab.sources import tables
+from noiselab.sources import feed, store, tables
 
 
 def _rows(spark: SparkSession, root: str, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1], altitude=None):
@@ -280,3 +281,47 @@ def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_daily_flights(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct flights per station and day."""
     return qual.approx_daily_flights(tables.noise_events(spark, root))
+
+
+# ---------------------------------------------------------------- feed and event store
+
+def decode_feed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Typed event rows decoded from the stored feed envelopes."""
+    return feed.decode_feed_responses(tables.feed_responses(spark, root))
+
+
+def quarantine_feed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses and envelope rows the event store rejects, with reasons."""
+    return feed.quarantine_feed_responses(tables.feed_responses(spark, root))
+
+
+def ingest_event_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the day-partitioned event store from the landed responses and return it.
+
+    Writes ``<out>/events`` (partitioned by ``event_date``) and
+    ``<out>/quarantine`` (rejected responses and rows with reasons) as new
+    versions; a rerun after a stop writes the same content as a newer version.
+    """
+    out = out or store.job_location(spark, "ingest_event_store", root)
+    responses = tables.feed_responses(spark, root)
+    store.write_version(feed.quarantine_feed_responses(responses), f"{out}/quarantine")
+    version = store.write_version(ing.store_rows(responses), f"{out}/events", partition_by="event_date")
+    return store.read_version(spark, f"{out}/events", version).select(*ing.STORE_COLUMNS)
+
+
+def merge_refetched_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the landed responses into the stored events, replacing re-fetched windows; returns the merge.
+
+    The merged store is written to ``<out>/events`` as a new version.
+    """
+    out = out or store.job_location(spark, "merge_refetched_windows", root)
+    merged = ing.merge_refetched_windows(tables.noise_events(spark, root), tables.feed_responses(spark, root),
+                                         tables.stations(spark, root))
+    version = store.write_version(merged, f"{out}/events")
+    return store.read_version(spark, f"{out}/events", version)
+
+
+def backfill_missing_slices(spark: SparkSession, root: str, start=WEATHER_WINDOW[0],
+                            end=WEATHER_WINDOW[1]) -> DataFrame:
+    """Area-hour slices still lacking a usable response."""
+    return ing.backfill_missing_slices(tables.feed_responses(spark, root), tables.stations(spark, root), start, end)
