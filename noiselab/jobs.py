@@ -19,6 +19,8 @@ from noiselab.plans import quality as qual
 from noiselab.plans import weather as wx
 from noiselab.schemas import FULL_WINDOW, SHORT_WINDOW, WEATHER_WINDOW
 from noiselab.sources import feed, store, tables
+from noiselab.streaming import events as stream
+from noiselab.streaming import feed as stream_feed
 
 
 def _rows(spark: SparkSession, root: str, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1], altitude=None):
@@ -325,3 +327,101 @@ def backfill_missing_slices(spark: SparkSession, root: str, start=WEATHER_WINDOW
                             end=WEATHER_WINDOW[1]) -> DataFrame:
     """Area-hour slices still lacking a usable response."""
     return ing.backfill_missing_slices(tables.feed_responses(spark, root), tables.stations(spark, root), start, end)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_base(spark: SparkSession, job: str, root: str, out: str | None) -> str:
+    return out or store.job_location(spark, job, root)
+
+
+def _events(spark: SparkSession, root: str, max_files_per_trigger: int | None):
+    return stream.event_stream(spark, tables.stream_path(root, "noise_events"), max_files_per_trigger)
+
+
+def streaming_station_noise(spark: SparkSession, root: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mean level per station kept current from the event stream; returns the latest published table."""
+    base = _stream_base(spark, "streaming_station_noise", root, out)
+    stations = tables.stations(spark, root)
+
+    def finish(snapshot):
+        return stream.with_coordinates(snapshot, stations).select(
+            "location_long", "location_short", "mean_sel_db", "events", "latitude", "longitude")
+
+    stream.publish_snapshots(stream.station_noise_state(_events(spark, root, max_files_per_trigger)),
+                             f"{base}/table", f"{base}/checkpoint", finish)
+    return store.read_current(spark, f"{base}/table")
+
+
+def streaming_noise_heatmap(spark: SparkSession, root: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Heat-map weights per station kept current from the event stream."""
+    base = _stream_base(spark, "streaming_noise_heatmap", root, out)
+    stations = tables.stations(spark, root)
+
+    def finish(snapshot):
+        return stream.with_coordinates(snapshot, stations).select(
+            "location_long", "location_short", "latitude", "longitude", "weight", "events")
+
+    stream.publish_snapshots(stream.heatmap_state(_events(spark, root, max_files_per_trigger)),
+                             f"{base}/table", f"{base}/checkpoint", finish)
+    return store.read_current(spark, f"{base}/table")
+
+
+def streaming_noise_timeline(spark: SparkSession, root: str, out: str | None = None,
+                             max_files_per_trigger: int | None = None, watermark: str | None = None) -> DataFrame:
+    """15-minute mean level per station kept current from the event stream, late rows included."""
+    base = _stream_base(spark, "streaming_noise_timeline", root, out)
+    stream.publish_snapshots(stream.timeline_state(_events(spark, root, max_files_per_trigger), 15, watermark),
+                             f"{base}/table", f"{base}/checkpoint")
+    return store.read_current(spark, f"{base}/table")
+
+
+def streaming_daily_station_noise(spark: SparkSession, root: str, out: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily mean level per station kept current from the event stream."""
+    base = _stream_base(spark, "streaming_daily_station_noise", root, out)
+    stream.publish_snapshots(stream.daily_station_state(_events(spark, root, max_files_per_trigger)),
+                             f"{base}/table", f"{base}/checkpoint")
+    return store.read_current(spark, f"{base}/table")
+
+
+def streaming_aircraft_ranking(spark: SparkSession, root: str, out: str | None = None, min_count: int = 10,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The aircraft ranking kept current from the event stream."""
+    base = _stream_base(spark, "streaming_aircraft_ranking", root, out)
+    stream.publish_snapshots(stream.aircraft_state(_events(spark, root, max_files_per_trigger)),
+                             f"{base}/table", f"{base}/checkpoint",
+                             lambda snapshot: stream.rank_aircraft(snapshot, min_count))
+    return store.read_current(spark, f"{base}/table")
+
+
+def streaming_late_events(spark: SparkSession, root: str, out: str | None = None, lateness_seconds: int = 6 * 3600,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events that landed long after they happened, written to their own table; returns that table."""
+    base = _stream_base(spark, "streaming_late_events", root, out)
+    stream.append_to_table(stream.late_events(_events(spark, root, max_files_per_trigger), lateness_seconds),
+                           f"{base}/late_events", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/late_events")
+
+
+def streaming_distinct_events(spark: SparkSession, root: str, out: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each distinct event once, at its first landing, from the event stream; returns the written table."""
+    base = _stream_base(spark, "streaming_distinct_events", root, out)
+    stream.append_to_table(stream.first_landings(_events(spark, root, max_files_per_trigger)),
+                           f"{base}/distinct_events", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/distinct_events")
+
+
+def streaming_ingest_feed(spark: SparkSession, root: str, out: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load feed responses into the event store as they land; returns the compacted store."""
+    base = _stream_base(spark, "streaming_ingest_feed", root, out)
+    responses = stream_feed.response_stream(spark, tables.stream_path(root, "feed_responses"), max_files_per_trigger)
+    stream_feed.run_ingest(responses, base, f"{base}/checkpoint")
+    version = stream_feed.compact_store(spark, base)
+    if version is None:
+        return spark.createDataFrame([], stream_feed.LANDED).select(*ing.STORE_COLUMNS)
+    return store.read_version(spark, f"{base}/events", version).select(*ing.STORE_COLUMNS)

@@ -16,6 +16,7 @@ until an operator prunes them.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import hashlib
 import uuid
 
@@ -54,28 +55,54 @@ def new_version() -> str:
     return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, path: str, partition_by=None, version: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and log it; returns the version."""
+def write_version(df: DataFrame, path: str, partition_by=None, version: str | None = None,
+                  tag: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and log it; returns the version.
+
+    ``tag`` names what the version holds (for example a micro-batch id); a
+    tag written twice counts once, with its latest version.
+    """
     version = version or new_version()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(f"{path}/data/{version}")
     spark = df.sparkSession
-    log = spark.createDataFrame([(version, _dt.datetime.now(_dt.timezone.utc))],
-                                "version string, committed_at timestamp")
+    log = spark.createDataFrame([(version, tag, _dt.datetime.now(_dt.timezone.utc))],
+                                "version string, tag string, committed_at timestamp")
     log.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
     return version
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The latest logged version of the table at ``path``, or None when nothing was written."""
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(f"{path}/{COMMITS}").agg(F.max("version").alias("v")).first()
+        return spark.read.schema("version string, tag string, committed_at timestamp").parquet(f"{path}/{COMMITS}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
+
+
+def read_all(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Read every tagged version of an append-only table (one version per tag), or None when empty."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return None
+    versions = [r["v"] for r in commits.groupBy(F.coalesce("tag", "version").alias("t"))
+                .agg(F.max("version").alias("v")).collect()]
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    # Each version is its own table root (possibly partitioned), so read them one by one.
+    return functools.reduce(DataFrame.unionByName, [reader.parquet(f"{path}/data/{v}") for v in sorted(versions)])
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The latest logged version of the table at ``path``, or None when nothing was written."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return None
+    row = commits.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 
 

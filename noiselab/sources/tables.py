@@ -16,6 +16,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The table's path as a glob naming exactly it.
+
+    The file stream source needs a folder or a glob; a glob that matches only
+    the table's own name lets it read a table stored as one file or as a
+    folder of part files alike.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     reader = spark.read
