@@ -16,6 +16,7 @@ from noiselab.plans import exploration as expl
 from noiselab.plans import ingest as ing
 from noiselab.plans import fleet as fl
 from noiselab.plans import quality as qual
+from noiselab.plans import refresh as rf
 from noiselab.plans import weather as wx
 from noiselab.schemas import FULL_WINDOW, SHORT_WINDOW, WEATHER_WINDOW
 from noiselab.sources import feed, store, tables
@@ -329,6 +330,20 @@ def backfill_missing_slices(spark: SparkSession, root: str, start=WEATHER_WINDOW
     return ing.backfill_missing_slices(tables.feed_responses(spark, root), tables.stations(spark, root), start, end)
 
 
+# ---------------------------------------------------------------- dashboard refresh
+
+def refresh_dashboard_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recompute and publish every dashboard table; returns one row per table with its row count.
+
+    Each table is written as a new version of ``<out>/<table name>``.
+    """
+    out = out or store.job_location(spark, "refresh_dashboard_tables", root)
+    built = rf.dashboard_tables(tables.noise_events(spark, root), tables.weather_daily(spark, root),
+                                tables.fleet_register(spark, root), tables.stations(spark, root))
+    written = rf.publish(built, out)
+    return spark.createDataFrame(written, "table_name string, rows bigint")
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_base(spark: SparkSession, job: str, root: str, out: str | None) -> str:
