@@ -61,19 +61,28 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     A stored row belongs to window (area of its station, UTC hour of its
     time). Stored rows of windows the batch covers are replaced by the batch's
     rows; all other stored rows, including those with a null time or an
-    unlisted station, stay as they are. Merging the same batch twice gives the
-    same store.
+    unlisted station, stay as they are. A batch row that would not belong to
+    one of the batch's windows once stored (its station is unlisted or of
+    another area) is inserted only when the store does not already hold it,
+    so merging the same batch twice gives the same store.
     """
-    batch_rows = store_rows(responses).select(*FEED_FIELD_NAMES, "fetched_at")
+    row_cols = [*FEED_FIELD_NAMES, "fetched_at"]
     windows = broadcast_if_small(store_windows(parse_envelopes(responses)).withColumn("_hit", F.lit(True)))
     areas = broadcast_if_small(stations.select("location_long", "area").distinct())
-    owned = (store.select(*FEED_FIELD_NAMES, "fetched_at")
-             .join(areas, "location_long", "left")
-             .withColumn("window_start", floor_epoch("time", 3600)))
-    kept = (owned.join(windows, list(WINDOW_KEY), "left")
-            .where(F.col("_hit").isNull())
-            .select(*FEED_FIELD_NAMES, "fetched_at"))
-    return kept.unionByName(batch_rows)
+
+    def with_window(df: DataFrame) -> DataFrame:
+        return (df.join(areas, "location_long", "left")
+                .withColumn("window_start", floor_epoch("time", 3600))
+                .join(windows, list(WINDOW_KEY), "left"))
+
+    kept = with_window(store.select(*row_cols)).where(F.col("_hit").isNull()).select(*row_cols)
+    batch = with_window(store_rows(responses).select(*row_cols))
+    replacing = batch.where(F.col("_hit")).select(*row_cols)
+    stray = broadcast_if_small(batch.where(F.col("_hit").isNull()).select(*row_cols))
+    same = [kept[c].eqNullSafe(stray[c]) for c in row_cols]
+    held = broadcast_if_small(kept.join(stray, same, "left_semi").distinct())
+    new_stray = stray.join(held, [stray[c].eqNullSafe(held[c]) for c in row_cols], "left_anti")
+    return kept.unionByName(replacing).unionByName(new_stray)
 
 
 def backfill_missing_slices(responses: DataFrame, stations: DataFrame, start=WEATHER_WINDOW[0],
@@ -90,7 +99,8 @@ def backfill_missing_slices(responses: DataFrame, stations: DataFrame, start=WEA
         F.max(F.col("envelope_ok").cast("int")).alias("_usable"),
         F.max_by("http_status", F.struct("fetched_at", "response_id")).alias("last_status"))
     grid = stations.select("area").distinct().select(
-        "area", F.explode(F.sequence(F.lit(lo), F.lit(hi - 3600), F.lit(3600))).alias("window_start"))
+        "area", F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi - 3600).cast("long"),
+                                     F.lit(3600).cast("long"))).alias("window_start"))
     out = grid.join(per_slice, list(WINDOW_KEY), "left")
     return out.where(F.coalesce(F.col("_usable"), F.lit(0)) == 0).select(
         "area", "window_start", (F.col("window_start") + 3600).alias("window_end"),
