@@ -79,6 +79,21 @@ def bucket_start(c, minutes: int) -> Column:
     return F.timestamp_seconds(floor_epoch(c, int(minutes) * 60))
 
 
+def event_date(c) -> Column:
+    """UTC calendar day of a timestamp column."""
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
+
+
+# Resolution names of the timeline and their length in minutes.
+RESOLUTIONS = {"15min": 15, "30min": 30, "1H": 60, "1h": 60, "60min": 60}
+
+
+def floor_time(c, resolution) -> Column:
+    """Floor epoch seconds to ``'15min'``, ``'30min'`` or ``'1H'`` (or a number of minutes), as a timestamp."""
+    minutes = RESOLUTIONS[resolution] if isinstance(resolution, str) else int(resolution)
+    return bucket_start(c, minutes)
+
+
 def parse_yyyymmdd(c, fail: bool = True) -> Column:
     """An eight-digit day number such as 20250301 to a date.
 
@@ -154,6 +169,11 @@ def round_half_even(c, digits: int = 2) -> Column:
     return F.rint(_col(c) * scale) / scale
 
 
+def round2(c) -> Column:
+    """Two decimals, halves to even."""
+    return round_half_even(c, 2)
+
+
 def truncate_int(c) -> Column:
     """Truncate toward zero."""
     return _col(c).cast("long")

@@ -33,9 +33,10 @@ def value_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def row_count(df: DataFrame) -> int:
-    """Number of rows (an action)."""
-    return df.count()
+def row_count(df: DataFrame, wanted: int | None = None) -> dict:
+    """Row count (an action), whether it is empty and, with ``wanted``, whether fewer rows came back."""
+    n = df.count()
+    return {"rows": n, "empty": n == 0, "short": wanted is not None and n < wanted}
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

@@ -75,3 +75,24 @@ def keep_positive(df: DataFrame, col: str, finite: bool = True) -> DataFrame:
 def dedupe_events(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Collapse rows equal in ``columns`` (all columns by default); nulls compare equal."""
     return df.dropDuplicates(list(columns)) if columns is not None else df.dropDuplicates()
+
+
+def trim_quantiles(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99, exact: bool = True,
+                   accuracy: int = 10000) -> DataFrame:
+    """Keep rows whose ``col`` lies between its ``lo`` and ``hi`` quantiles, inclusive.
+
+    The cut points are one scalar subquery over ``df`` (exact with linear
+    interpolation, or from a quantile sketch with ``exact=False``).
+    """
+    from noiselab.operators.stats import quantile_bounds
+
+    cut = quantile_bounds(df, col, lo, hi, exact=exact, accuracy=accuracy)
+    return df.where(F.col(col).between(cut["lo"], cut["hi"]))
+
+
+def lookup_station_day(df: DataFrame, station: str, day, station_col: str = "station",
+                       date_col: str = "date") -> DataFrame:
+    """The first row for one station and day (at most one row)."""
+    from noiselab.functions import as_date
+
+    return df.where((F.col(station_col) == F.lit(station)) & (F.col(date_col) == F.lit(as_date(day)))).limit(1)

@@ -157,3 +157,32 @@ def bootstrap_fits(df: DataFrame, x: str, y: str, row_key: Column, replicates: i
     # Undo the centring: y = my + ic + slope * (x - mx).
     return fits.select(*keys, "replicate", "slope",
                        (centre["my"] + F.col("_ic") - F.col("slope") * centre["mx"]).alias("intercept"))
+
+
+def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` over all rows: slope, intercept and n."""
+    return linear_fit(df, x, y)
+
+
+def trend_band(df: DataFrame, x: str, y: str, n_boot: int = 1000, ci: float = 95.0, points: int = 100,
+               seed: int = 0) -> DataFrame:
+    """Bootstrap confidence band of the least-squares line at ``points`` evenly spaced ``x`` values.
+
+    Rows must be distinct (their content seeds the resampling). Columns:
+    point, x, fit, lower, upper, replicates.
+    """
+    fits = bootstrap_fits(df, x, y, F.xxhash64(*[F.col(c) for c in df.columns]), n_boot, seed)
+    full = linear_fit(df, x, y).select(F.struct("slope", "intercept").alias("f")).select("f").scalar()
+    span = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(
+        F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
+    step = (span["hi"] - span["lo"]) / F.lit(max(points - 1, 1))
+    grid = (fits.where(F.col("slope").isNotNull())
+            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            .withColumn(x, span["lo"] + F.col("point") * step)
+            .withColumn("_yhat", F.col("intercept") + F.col("slope") * F.col(x)))
+    tail = (100.0 - ci) / 200.0
+    band = grid.groupBy("point", x).agg(
+        F.percentile("_yhat", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_q"),
+        F.count(F.lit(1)).alias("replicates"))
+    return band.select(F.col("point").cast("int"), x, (full["intercept"] + full["slope"] * F.col(x)).alias("fit"),
+                       F.get("_q", 0).alias("lower"), F.get("_q", 1).alias("upper"), "replicates")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from noiselab.functions import from_epoch
 from noiselab.operators.cleaning import aircraft_events, drop_incomplete
 from noiselab.operators.stats import (
-    bootstrap_fits, linear_fit, quantile_bounds, quantiles, two_regressor_fit,
+    bootstrap_fits, linear_fit, quantile_bounds, quantiles, trend_band, two_regressor_fit,
 )
 from noiselab.schemas import EXPLORATION_ALTITUDE, EXPLORATION_COLUMNS, EXPLORATION_TRIM, SHORT_WINDOW
 
@@ -75,10 +75,6 @@ def altitude_trend(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1]
     return linear_fit(distinct, "altitude", "SEL_dB")
 
 
-def _row_key(cols) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in cols])
-
-
 def altitude_trend_band(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1], replicates: int = 1000,
                         ci: float = 95.0, points: int = 100, seed: int = 0) -> DataFrame:
     """Bootstrap confidence band of the level-on-altitude line at ``points`` evenly spaced altitudes.
@@ -89,23 +85,7 @@ def altitude_trend_band(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WIND
     fits at each altitude. Columns: point, altitude, fit, lower, upper, replicates.
     """
     distinct = exploration_distinct(exploration_window(events, start, end))
-    fits = bootstrap_fits(distinct, "altitude", "SEL_dB", _row_key(EXPLORATION_COLUMNS), replicates, seed)
-    full = linear_fit(distinct, "altitude", "SEL_dB").select(
-        F.struct("slope", "intercept").alias("f")).select("f").scalar()
-    span = distinct.agg(F.struct(F.min("altitude").alias("lo"), F.max("altitude").alias("hi"))).scalar()
-    step = (span["hi"] - span["lo"]) / F.lit(max(points - 1, 1))
-    grid = (fits.where(F.col("slope").isNotNull())
-            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .withColumn("altitude", span["lo"] + F.col("point") * step)
-            .withColumn("_yhat", F.col("intercept") + F.col("slope") * F.col("altitude")))
-    tail = (100.0 - ci) / 200.0
-    band = grid.groupBy("point", "altitude").agg(
-        F.percentile("_yhat", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_q"),
-        F.count(F.lit(1)).alias("replicates"))
-    return band.select(
-        F.col("point").cast("int"), "altitude",
-        (full["intercept"] + full["slope"] * F.col("altitude")).alias("fit"),
-        F.get("_q", 0).alias("lower"), F.get("_q", 1).alias("upper"), "replicates")
+    return trend_band(distinct, "altitude", "SEL_dB", replicates, ci, points, seed)
 
 
 def _all_aircraft_levels(events: DataFrame) -> DataFrame:

@@ -90,6 +90,12 @@ def exploded_rows(envelopes: DataFrame) -> DataFrame:
     return decoded.withColumn("in_window", F.col("arity_ok") & in_window)
 
 
+def decode_envelopes(df: DataFrame, json_col: str = "body") -> DataFrame:
+    """Decode envelopes held in ``json_col`` of any table with the response columns into event rows."""
+    source = df if json_col == "body" else df.withColumnRenamed(json_col, "body")
+    return decode_feed_responses(source)
+
+
 def decode_feed_responses(responses: DataFrame) -> DataFrame:
     """Typed event rows of every parsable envelope whose value count matches its headers.
 
