@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noiselab.functions import epoch_of_day, is_finite_positive
+from noiselab.functions import as_date, epoch_of_day, is_finite_positive
 from noiselab.schemas import AIRCRAFT_LABELS
 
 
@@ -18,13 +18,20 @@ def filter_window(df: DataFrame, start=None, end=None, labels=AIRCRAFT_LABELS,
     ``start``, ``end`` or ``labels`` set to None drop that condition. A null time
     or label never passes a condition that names it. Both conditions are plain
     comparisons on stored columns, so they reach the Parquet scan as pushed
-    filters.
+    filters. On a store partitioned by ``event_date`` (the UTC date of
+    ``time``) the same bounds are also stated on that column, which is exact
+    because the bounds are midnights, so only the window's day folders are read.
     """
     cond = F.lit(True)
+    by_day = "event_date" in df.columns
     if start is not None:
         cond = cond & (F.col(time_col) >= F.lit(epoch_of_day(start)))
+        if by_day:
+            cond = cond & (F.col("event_date") >= F.lit(as_date(start)))
     if end is not None:
         cond = cond & (F.col(time_col) < F.lit(epoch_of_day(end)))
+        if by_day:
+            cond = cond & (F.col("event_date") < F.lit(as_date(end)))
     if labels is not None:
         cond = cond & F.col(label_col).isin(list(labels))
     return df.where(cond)

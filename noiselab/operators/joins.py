@@ -1,8 +1,12 @@
 """Joins of the event facts with their dimensions.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; above the bound the join is left to Catalyst and adaptive execution,
-which pick a shuffle join. The check reads at most ``max_rows + 1`` rows.
+A stored dimension table (stations, weather) is broadcast only after its row
+count has been checked against a bound; the check reads at most
+``max_rows + 1`` rows of that table. Above the bound the join is left to
+Catalyst. Sides that are *derived* from the facts (aggregates, choice lists)
+are not checked this way, because counting them would compute them twice;
+adaptive query execution measures their real size after the shuffle that
+produces them and switches to a broadcast join only when it is small.
 """
 
 from __future__ import annotations
@@ -53,8 +57,13 @@ def join_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def join_fleet(type_noise: DataFrame, seats: DataFrame) -> DataFrame:
-    """Inner many-to-many join on ``icao_type``: every aircraft name pairs with every model of its code."""
-    return type_noise.join(broadcast_if_small(seats), "icao_type", "inner")
+    """Inner many-to-many join on ``icao_type``: every aircraft name pairs with every model of its code.
+
+    Both sides are aggregates (one row per name or model), so the fan-out is
+    bounded by names × models per code; adaptive execution broadcasts the
+    smaller side once its size is known.
+    """
+    return type_noise.join(seats, "icao_type", "inner")
 
 
 def join_all_stations(stations: DataFrame, day_rows: DataFrame, keys=("location_long",)) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noiselab.functions import from_epoch, pair_label, utc_hour
+from noiselab.functions import from_epoch, utc_hour
 from noiselab.operators.aggregates import (
     aircraft_label, frequent_values, heat_weights, level_stats, mean_by_bucket, mean_by_station,
 )
@@ -129,20 +129,22 @@ def noise_timeline_all_choices(rows: DataFrame, resolutions=TIMELINE_RESOLUTIONS
     """The timeline for every station choice, aircraft choice and resolution; 'all' is null.
 
     The events are reduced once to sums and counts per (station, type, finest
-    bucket); every coarser bucket is a union of finest ones (all resolutions
-    are multiples of the finest, counted from the epoch), so the grouping sets
-    for all choices and resolutions are computed on that small table.
+    bucket). The type choices are read off that small table, and every
+    coarser bucket is a union of finest ones (all resolutions are multiples
+    of the finest, counted from the epoch), so the grouping sets for all
+    choices and resolutions never touch the events again.
     """
     resolutions = sorted(int(r) for r in resolutions)
     finest = resolutions[0]
     if any(r % finest for r in resolutions):
         raise ValueError("every resolution must be a multiple of the finest one")
-    choices = frequent_values(rows, "type", min_count).select(F.col("type").alias("_choice"))
-    marked = rows.join(broadcast_if_small(choices), rows["type"] == choices["_choice"], "left")
-    fine = (marked.groupBy(F.col("location_long").alias("station"), F.col("_choice").alias("aircraft"),
-                           (F.col("time") - F.pmod(F.col("time"), F.lit(finest * 60))).alias("_b"))
+    fine = (rows.groupBy(F.col("location_long").alias("station"), "type",
+                         (F.col("time") - F.pmod(F.col("time"), F.lit(finest * 60))).alias("_b"))
             .agg(F.sum("SEL_dB").alias("_sum"), F.count(F.lit(1)).alias("_n")))
-    spread = (fine.withColumn("resolution_minutes", F.explode(F.array(*[F.lit(r) for r in resolutions])))
+    choices = (fine.groupBy("type").agg(F.sum("_n").alias("_total")).where(F.col("_total") >= min_count)
+               .select(F.col("type").alias("_choice")))
+    marked = fine.join(choices, fine["type"] == choices["_choice"], "left").withColumnRenamed("_choice", "aircraft")
+    spread = (marked.withColumn("resolution_minutes", F.explode(F.array(*[F.lit(r) for r in resolutions])))
               .withColumn("_bucket", F.col("_b") - F.pmod(F.col("_b"), F.col("resolution_minutes") * 60)))
     dims = ["resolution_minutes", "_bucket"]
     sets = [["station", "aircraft", *dims], ["station", *dims], ["aircraft", *dims], dims]
@@ -170,7 +172,3 @@ def frequent_aircraft_types(events: DataFrame, start=None, end=None,
     return number_rows(counts, [F.col("events").desc(), F.col("type").asc()], "rank").select(
         "type", "events", "rank")
 
-
-def aircraft_label_text(type_col="type", code_col="icao_type"):
-    """``type (icao_type)`` as a Column."""
-    return pair_label(type_col, code_col)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from noiselab.functions import is_finite_positive, normalize_code, pair_label, per_seat, to_number
 from noiselab.operators.aggregates import mean_by_aircraft, mean_seats
 from noiselab.operators.cleaning import aircraft_events, drop_header_rows
-from noiselab.operators.joins import broadcast_if_small, join_fleet
+from noiselab.operators.joins import join_fleet
 from noiselab.operators.ranking import best_per_key, number_rows
 from noiselab.schemas import FLEET_HEADER_MARKER, SHORT_WINDOW
 
@@ -93,4 +93,4 @@ def unmatched_aircraft_codes(events: DataFrame, seats: DataFrame) -> DataFrame:
     """Event codes (as stored) with no seat data in the fleet summary, with their event counts."""
     counts = (aircraft_events(events).where(F.col("icao_type").isNotNull())
               .groupBy("icao_type").agg(F.count(F.lit(1)).alias("events")))
-    return counts.join(broadcast_if_small(seats.select("icao_type").distinct()), "icao_type", "left_anti")
+    return counts.join(seats.select("icao_type").distinct(), "icao_type", "left_anti")

@@ -67,7 +67,7 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     so merging the same batch twice gives the same store.
     """
     row_cols = [*FEED_FIELD_NAMES, "fetched_at"]
-    windows = broadcast_if_small(store_windows(parse_envelopes(responses)).withColumn("_hit", F.lit(True)))
+    windows = store_windows(parse_envelopes(responses)).withColumn("_hit", F.lit(True))
     areas = broadcast_if_small(stations.select("location_long", "area").distinct())
 
     def with_window(df: DataFrame) -> DataFrame:
@@ -78,9 +78,9 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     kept = with_window(store.select(*row_cols)).where(F.col("_hit").isNull()).select(*row_cols)
     batch = with_window(store_rows(responses).select(*row_cols))
     replacing = batch.where(F.col("_hit")).select(*row_cols)
-    stray = broadcast_if_small(batch.where(F.col("_hit").isNull()).select(*row_cols))
+    stray = batch.where(F.col("_hit").isNull()).select(*row_cols)
     same = [kept[c].eqNullSafe(stray[c]) for c in row_cols]
-    held = broadcast_if_small(kept.join(stray, same, "left_semi").distinct())
+    held = kept.join(stray, same, "left_semi").distinct()
     new_stray = stray.join(held, [stray[c].eqNullSafe(held[c]) for c in row_cols], "left_anti")
     return kept.unionByName(replacing).unionByName(new_stray)
 

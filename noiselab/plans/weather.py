@@ -16,7 +16,7 @@ from noiselab.functions import (
 )
 from noiselab.operators.aggregates import mean_by_station_day
 from noiselab.operators.cleaning import aircraft_events
-from noiselab.operators.joins import broadcast_if_small, join_weather
+from noiselab.operators.joins import join_weather
 from noiselab.operators.stats import pearson
 from noiselab.schemas import WEATHER_COLUMNS, WEATHER_WINDOW
 
@@ -71,7 +71,7 @@ def station_snapshot_all_days(joined: DataFrame, stations: DataFrame) -> DataFra
     span = days.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     grid = (stations.select("location_long", "latitude", "longitude",
                             F.explode(F.sequence(span["lo"], span["hi"], F.expr("INTERVAL 1 DAY"))).alias("date"))
-            .join(broadcast_if_small(days), "date", "left_semi"))
+            .join(days, "date", "left_semi"))
     day_rows = _per_station_day(joined).withColumnRenamed("station", "location_long")
     return _snapshot(grid, day_rows, ["date", "location_long"]).select(
         "date", "location_long", "latitude", "longitude", "sel_db", "has_data", "status")
