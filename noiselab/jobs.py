@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noiselab.plans import dashboard as dash
 from noiselab.plans import exploration as expl
+from noiselab.plans import exposure as expo
 from noiselab.plans import ingest as ing
 from noiselab.plans import fleet as fl
 from noiselab.plans import quality as qual
@@ -211,6 +212,11 @@ def station_coverage_gaps(spark: SparkSession, root: str, start=WEATHER_WINDOW[0
     return wx.station_coverage_gaps(tables.noise_events(spark, root), tables.stations(spark, root), start, end)
 
 
+def daily_noise_exposure(spark: SparkSession, root: str, start=WEATHER_WINDOW[0], end=WEATHER_WINDOW[1]) -> DataFrame:
+    """Energy-based daily exposure (energy-mean SEL, LAeq 24 h, Lden) per station."""
+    return expo.daily_noise_exposure(tables.noise_events(spark, root), start, end)
+
+
 # ---------------------------------------------------------------- fleet
 
 def load_fleet_register(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from noiselab.functions import (
 )
 from noiselab.operators.aggregates import mean_by_station_day
 from noiselab.operators.cleaning import aircraft_events
-from noiselab.operators.joins import join_weather
+from noiselab.operators.joins import join_all_stations, join_weather
 from noiselab.operators.stats import pearson
 from noiselab.schemas import WEATHER_COLUMNS, WEATHER_WINDOW
 
@@ -78,10 +78,9 @@ def station_snapshot_all_days(joined: DataFrame, stations: DataFrame) -> DataFra
 
 
 def _snapshot(left: DataFrame, day_rows: DataFrame, keys) -> DataFrame:
-    out = left.join(day_rows.withColumn("_matched", F.lit(True)), keys, "left")
-    has_data = F.coalesce(F.col("_matched"), F.lit(False))
-    return out.select(*left.columns, round_half_even("sel_db", 2).alias("sel_db"), has_data.alias("has_data"),
-                      data_status(has_data).alias("status"))
+    out = join_all_stations(left, day_rows, keys)
+    return out.select(*left.columns, round_half_even("sel_db", 2).alias("sel_db"), "has_data",
+                      data_status("has_data").alias("status"))
 
 
 def weather_scatter(joined: DataFrame, variable: str = "FG", station: str | None = None) -> DataFrame:

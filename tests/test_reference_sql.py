@@ -10,12 +10,13 @@ import pytest
 
 from conftest import assert_same_rows, duck, folder
 from noiselab import jobs
-from noiselab.plans import dashboard_sql, exploration_sql, fleet_sql, quality_sql, weather_sql
+from noiselab.plans import dashboard_sql, exploration_sql, exposure_sql, fleet_sql, quality_sql, weather_sql
 
 CASES = {
     **dashboard_sql.REFERENCE_SQL,
     **exploration_sql.REFERENCE_SQL,
     **weather_sql.REFERENCE_SQL,
+    **exposure_sql.REFERENCE_SQL,
     **fleet_sql.REFERENCE_SQL,
     **quality_sql.REFERENCE_SQL,
 }
