@@ -51,12 +51,14 @@ def quantile_bounds(df: DataFrame, col: str, lo: float, hi: float, exact: bool =
     ).scalar()
 
 
-def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), r2: bool = False) -> DataFrame:
+def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), r2: bool = False,
+               varying_y: bool = False) -> DataFrame:
     """Least-squares line ``y = intercept + slope * x`` per key over rows with both present.
 
     Columns: the keys, ``slope``, ``intercept``, ``n`` and, with ``r2``, the squared
     Pearson correlation. Slope and intercept are null when ``n < 2`` or ``x`` is
-    constant; ``r2`` is also null when ``y`` is constant.
+    constant, and with ``varying_y`` also when ``y`` is constant; ``r2`` is null
+    whenever either is constant.
     """
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     stats = pairs.groupBy(*keys).agg(
@@ -65,6 +67,8 @@ def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), r2: bool
         F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(x, y).alias("_cxy"),
     )
     defined = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    if varying_y:
+        defined = defined & (F.col("_vy") > 0)
     slope = F.when(defined, F.col("_cxy") / F.col("_vx"))
     out = stats.withColumn("slope", slope).withColumn(
         "intercept", F.when(defined, F.col("_my") - F.col("slope") * F.col("_mx")))

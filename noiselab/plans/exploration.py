@@ -117,8 +117,12 @@ def _fit_rows(events: DataFrame, key: str) -> DataFrame:
 
 
 def noise_regression_by_station(events: DataFrame) -> DataFrame:
-    """Level-on-altitude line and r² per station over all aircraft events, repeats counted."""
-    return linear_fit(_fit_rows(events, "location_long"), "altitude", "SEL_dB", ["location_long"], r2=True)
+    """Level-on-altitude line and r² per station over all aircraft events, repeats counted.
+
+    All three are null for a station with fewer than two rows or a constant altitude or level.
+    """
+    return linear_fit(_fit_rows(events, "location_long"), "altitude", "SEL_dB", ["location_long"], r2=True,
+                      varying_y=True)
 
 
 def noise_regression_by_type(events: DataFrame) -> DataFrame:

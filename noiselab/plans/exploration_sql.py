@@ -33,8 +33,8 @@ SELECT (SELECT count(*) FROM w) AS rows_in_window,
 """
 
 
-def _fit(x: str, y: str) -> str:
-    ok = f"count(*) >= 2 AND var_pop({x}) > 0"
+def _fit(x: str, y: str, varying_y: bool = False) -> str:
+    ok = f"count(*) >= 2 AND var_pop({x}) > 0" + (f" AND var_pop({y}) > 0" if varying_y else "")
     return (f"CASE WHEN {ok} THEN covar_pop({x}, {y}) / var_pop({x}) END AS slope, "
             f"CASE WHEN {ok} THEN avg({y}) - covar_pop({x}, {y}) / var_pop({x}) * avg({x}) END AS intercept, "
             f"count(*) AS n")
@@ -56,7 +56,7 @@ WHERE label IN (21, 32, 33, 34) AND {key} IS NOT NULL AND altitude IS NOT NULL A
 """
 
 NOISE_REGRESSION_BY_STATION_SQL = f"""
-SELECT location_long, {_fit('altitude', 'SEL_dB')},
+SELECT location_long, {_fit('altitude', 'SEL_dB', varying_y=True)},
        CASE WHEN count(*) >= 2 AND var_pop(altitude) > 0 AND var_pop(SEL_dB) > 0
             THEN covar_pop(altitude, SEL_dB) * covar_pop(altitude, SEL_dB) / (var_pop(altitude) * var_pop(SEL_dB))
        END AS r2

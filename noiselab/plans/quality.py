@@ -86,6 +86,7 @@ def event_quality_report(events: DataFrame, stations: DataFrame) -> DataFrame:
 
 def approx_daily_flights(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact events and approximate distinct callsigns (HyperLogLog++) per UTC day and station."""
-    rows = aircraft_events(events).where(F.col("location_long").isNotNull() & F.col("callsign").isNotNull())
+    rows = aircraft_events(events).where(F.col("time").isNotNull() & F.col("location_long").isNotNull()
+                                         & F.col("callsign").isNotNull())
     return rows.groupBy(utc_date("time").alias("date"), "location_long").agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("callsign", rsd).alias("flights"))

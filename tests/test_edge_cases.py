@@ -191,3 +191,13 @@ def test_bootstrap_band_brackets_the_fit(spark):
     assert len(band) == 10
     assert all(r.lower <= r.fit <= r.upper for r in band)
     assert band[0].altitude == 500.0 and band[-1].altitude == pytest.approx(500.0 + 50 * 59)
+
+
+def test_station_fit_is_null_for_constant_level(spark):
+    rows = [event(altitude=500.0 + 100 * i, SEL_dB=65.0, callsign=str(i)) for i in range(5)]
+    rows += [event(location_long="Beta", altitude=500.0 + 100 * i, SEL_dB=60.0 + i, callsign=f"b{i}") for i in range(5)]
+    got = {r.location_long: r for r in expl.noise_regression_by_station(events_df(spark, rows)).collect()}
+    assert got["Alpha"].slope is None and got["Alpha"].intercept is None and got["Alpha"].r2 is None
+    assert got["Beta"].slope == pytest.approx(0.01) and got["Beta"].r2 == pytest.approx(1.0)
+    by_type = expl.noise_regression_by_type(events_df(spark, rows[:5])).collect()[0]
+    assert by_type.slope == pytest.approx(0.0)
