@@ -19,7 +19,7 @@ from noiselab.plans import fleet as fl
 from noiselab.plans import quality as qual
 from noiselab.plans import refresh as rf
 from noiselab.plans import weather as wx
-from noiselab.schemas import FULL_WINDOW, SHORT_WINDOW, WEATHER_WINDOW
+from noiselab.schemas import FULL_WINDOW, NOISE_EVENTS, SHORT_WINDOW, WEATHER_WINDOW
 from noiselab.sources import feed, store, tables
 from noiselab.streaming import events as stream
 from noiselab.streaming import feed as stream_feed
@@ -431,9 +431,12 @@ def streaming_distinct_events(spark: SparkSession, root: str, out: str | None =
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct event once, at its first landing, from the event stream; returns the written table."""
     base = _stream_base(spark, "streaming_distinct_events", root, out)
-    stream.append_to_table(stream.first_landings(_events(spark, root, max_files_per_trigger)),
-                           f"{base}/distinct_events", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/distinct_events")
+    stream.run_first_landings(_events(spark, root, max_files_per_trigger), f"{base}/distinct_events",
+                              f"{base}/checkpoint")
+    emitted = stream.read_first_landings(spark, f"{base}/distinct_events")
+    if emitted is None:
+        return spark.createDataFrame([], NOISE_EVENTS)
+    return emitted
 
 
 def streaming_ingest_feed(spark: SparkSession, root: str, out: str | None = None,

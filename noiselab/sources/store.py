@@ -83,11 +83,16 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_all(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Read every tagged version of an append-only table (one version per tag), or None when empty."""
+def read_all(spark: SparkSession, path: str, schema=None, before_tag: str | None = None) -> DataFrame | None:
+    """Read every tagged version of an append-only table (one version per tag), or None when empty.
+
+    With ``before_tag`` only versions whose tag sorts before it are read.
+    """
     commits = _commits(spark, path)
     if commits is None:
         return None
+    if before_tag is not None:
+        commits = commits.where(F.col("tag") < F.lit(before_tag))
     versions = [r["v"] for r in commits.groupBy(F.coalesce("tag", "version").alias("t"))
                 .agg(F.max("version").alias("v")).collect()]
     if not versions:

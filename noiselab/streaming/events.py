@@ -10,19 +10,18 @@ has landed and stops.
   (complete mode); each micro-batch publishes the whole aggregate as a new
   table version, with station coordinates joined on the small result.
 * Late events are a stateless filter into an exactly-once file sink.
-* Distinct events keep one flag per seen event in checkpointed state and
-  emit each event once, with the landing time of its earliest copy.
+* Distinct events are emitted once, with the landing time of their earliest
+  copy. Each micro-batch is collapsed with a grouped ``min`` (combined
+  map-side, so a hot group of copies never lands whole on one task) and
+  anti-joined with the events emitted before, which are kept as a day-
+  partitioned table next to the checkpoint and serve as the dedupe state.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from noiselab.functions import bucket_start, from_epoch, utc_date
 from noiselab.operators.aggregates import aircraft_label
@@ -32,10 +31,6 @@ from noiselab.plans.dashboard import dashboard_rows
 from noiselab.schemas import DASHBOARD_ALTITUDE, FEED_FIELD_NAMES, NOISE_EVENTS, RANKING_MIN_COUNT
 from noiselab.sources import store
 
-# The state function below runs in Python workers; ship it by value so the
-# workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored events at ``source`` (a landing folder or a Parquet table) as a stream."""
@@ -111,30 +106,69 @@ def late_events(events: DataFrame, lateness_seconds: int = 6 * 3600) -> DataFram
                        delay.cast("long").alias("delay_seconds"))
 
 
-def _emit_first_landing(key, batches, state):
-    """Emit an event the first time it is seen, with its earliest landing time in that batch."""
-    earliest = None
-    for pdf in batches:
-        if len(pdf):
-            m = pdf["fetched_at"].min()
-            earliest = m if earliest is None or m < earliest else earliest
-    if state.exists or earliest is None:
-        return
-    state.update((True,))
-    row = dict(zip(FEED_FIELD_NAMES, key))
-    row["fetched_at"] = earliest
-    yield pd.DataFrame([row], columns=[*FEED_FIELD_NAMES, "fetched_at"])
+DISTINCT_EVENTS = T.StructType([*NOISE_EVENTS.fields, T.StructField("event_date", T.DateType(), True)])
+
 
+def first_landings_batch(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The events of one micro-batch not emitted before, each with its earliest landing time.
+
+    Copies are collapsed with a grouped ``min`` (combined map-side, so a hot
+    group of copies shrinks to one partial row per task before the shuffle);
+    events already in ``seen`` are removed with a null-safe anti-join.
+    """
+    firsts = batch.groupBy(*FEED_FIELD_NAMES).agg(F.min("fetched_at").alias("fetched_at"))
+    firsts = firsts.withColumn("event_date", utc_date("time"))
+    if seen is None:
+        return firsts
+    seen = seen.select(*FEED_FIELD_NAMES)
+    same = [firsts[c].eqNullSafe(seen[c]) for c in FEED_FIELD_NAMES]
+    return firsts.join(seen, same, "left_anti")
 
-def first_landings(events: DataFrame) -> DataFrame:
-    """Each distinct event (24 fields, nulls equal) once, with the landing time of its earliest copy.
+
+def emit_first_landings(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Append the micro-batch's new events to the table at ``out``, tagged with the batch id.
+
+    The table of events emitted so far is the dedupe state. Only its day
+    partitions that the batch touches are read, and a replayed batch ignores
+    its own earlier output, so replays write the same rows again.
+    """
+    batch = batch.persist()
+    try:
+        tag = f"{batch_id:012d}"
+        days = [r["d"] for r in batch.select(utc_date("time").alias("d")).distinct().collect()]
+        seen = store.read_all(batch.sparkSession, out, DISTINCT_EVENTS, before_tag=tag)
+        if seen is not None:
+            known = [d for d in days if d is not None]
+            in_days = F.col("event_date").isin(known) if known else F.lit(False)
+            if None in days:
+                in_days = in_days | F.col("event_date").isNull()
+            seen = seen.where(in_days)
+        store.write_version(first_landings_batch(batch, seen), out, partition_by="event_date", tag=tag)
+    finally:
+        batch.unpersist()
+
+
+def run_first_landings(events: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                       processing_time: str | None = None):
+    """Start the dedupe query over an event stream; with ``available_now`` process what has landed, then stop.
 
     Needs events to land in ``fetched_at`` order across micro-batches; within
     a micro-batch the earliest copy is chosen explicitly.
     """
-    return events.groupBy(*FEED_FIELD_NAMES).applyInPandasWithState(
-        _emit_first_landing, outputStructType=NOISE_EVENTS, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    writer = (events.writeStream.foreachBatch(lambda b, i: emit_first_landings(b, i, out))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def read_first_landings(spark: SparkSession, out: str) -> DataFrame | None:
+    """All events emitted so far by :func:`run_first_landings`: the 24 fields and ``fetched_at``."""
+    emitted = store.read_all(spark, out, DISTINCT_EVENTS)
+    return None if emitted is None else emitted.select(*FEED_FIELD_NAMES, "fetched_at")
 
 
 def publish_snapshots(aggregate: DataFrame, out: str, checkpoint: str, finish=None,

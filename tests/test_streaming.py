@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import pyspark.sql.functions as F
 import pytest
+from pyspark.sql import Window
 
 from conftest import assert_same_rows, folder
 from noiselab.plans import dashboard as dash
 from noiselab.plans import ingest, quality
-from noiselab.schemas import DASHBOARD_ALTITUDE, FEED_RESPONSES, NOISE_EVENTS
+from noiselab.schemas import DASHBOARD_ALTITUDE, FEED_RESPONSES
 from noiselab.sources import store, tables
 from noiselab.streaming import events as stream
 from noiselab.streaming import feed as stream_feed
@@ -23,8 +24,7 @@ PARTS = 4
 
 def _land(df, landing, parts, order_col="fetched_at"):
     """Write ``df`` as ``parts`` files ordered by landing time, returning their folders."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     paths = []
     for p in range(1, parts + 1):
         path = f"{landing}/part-{p:02d}"
@@ -101,10 +101,10 @@ def test_late_events_stream(spark, landed_events, events_root):
 def test_distinct_events_stream_equals_batch(spark, landed_events, events_root):
     base, paths = landed_events
     out, ckpt = str(base / "distinct_out"), str(base / "distinct_ckpt")
-    _run_twice(spark, base, paths, "distinct", lambda s: stream.append_to_table(stream.first_landings(s), out, ckpt))
+    _run_twice(spark, base, paths, "distinct", lambda s: stream.run_first_landings(s, out, ckpt))
     expected = (quality.distinct_events(tables.noise_events(spark, events_root))
                 .drop("copies").withColumnRenamed("first_fetched_at", "fetched_at"))
-    actual = spark.read.schema(NOISE_EVENTS).parquet(out)
+    actual = stream.read_first_landings(spark, out)
     assert_same_rows(actual.toPandas(), expected.toPandas())
 
 
@@ -124,3 +124,15 @@ def test_ingest_stream_equals_batch_ingest(spark, tmp_path):
     actual = store.read_version(spark, f"{out}/events", version).select(*ingest.STORE_COLUMNS)
     expected = ingest.store_rows(spark.read.schema(FEED_RESPONSES).parquet(tables.table_path(root, "feed_responses")))
     assert_same_rows(actual.toPandas(), expected.select(*ingest.STORE_COLUMNS).toPandas())
+
+
+def test_replayed_dedupe_batch_writes_the_same_rows(spark, tmp_path):
+    # A fixed snapshot of stored rows, so every call sees the same batch.
+    stored = tables.noise_events(spark, folder("sf0.01"))
+    events = spark.createDataFrame(stored.orderBy("fetched_at").limit(500).toPandas(), stored.schema)
+    out = str(tmp_path / "emitted")
+    stream.emit_first_landings(events, 0, out)
+    stream.emit_first_landings(events, 0, out)
+    stream.emit_first_landings(events, 1, out)
+    emitted = stream.read_first_landings(spark, out)
+    assert emitted.count() == quality.distinct_events(events).count()
