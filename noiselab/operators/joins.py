@@ -1,12 +1,16 @@
 """Joins of the event facts with their dimensions.
 
-A stored dimension table (stations, weather) is broadcast only after its row
-count has been checked against a bound; the check reads at most
-``max_rows + 1`` rows of that table. Above the bound the join is left to
-Catalyst. Sides that are *derived* from the facts (aggregates, choice lists)
-are not checked this way, because counting them would compute them twice;
-adaptive query execution measures their real size after the shuffle that
-produces them and switches to a broadcast join only when it is small.
+No join here forces a broadcast. Spark's planner broadcasts a side only when
+its size statistics are below ``spark.sql.autoBroadcastJoinThreshold``: for
+a stored dimension table (stations, weather) that is the size of its files,
+so the 12-row station table is broadcast while a large one would get a
+shuffle join. Sides derived from the events (aggregates, choice lists) are
+sized at run time by adaptive query execution, which switches to a broadcast
+join only once the shuffle that produces them shows they are small.
+
+:func:`broadcast_if_small` is for callers who want the decision explicit: it
+counts at most ``max_rows + 1`` rows and hints a broadcast only below the
+bound, at the price of one extra job that computes the side.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ def attach_coordinates(events: DataFrame, stations: DataFrame, strict: bool = Fa
     Unknown stations get null coordinates; with ``strict`` the job fails on the
     first one instead, naming it.
     """
-    coords = broadcast_if_small(station_coordinates(stations).withColumn("_known", F.lit(True)))
+    coords = station_coordinates(stations).withColumn("_known", F.lit(True))
     out = events.join(coords, "location_long", "left")
     if strict:
         out = out.withColumn(
@@ -53,7 +57,7 @@ def join_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     A date with several weather rows gives one row for each; dates without
     weather disappear.
     """
-    return daily.join(broadcast_if_small(weather), "date", "inner")
+    return daily.join(weather, "date", "inner")
 
 
 def join_fleet(type_noise: DataFrame, seats: DataFrame) -> DataFrame:

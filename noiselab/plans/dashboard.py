@@ -19,7 +19,7 @@ from noiselab.operators.aggregates import (
     aircraft_label, frequent_values, heat_weights, level_stats, mean_by_bucket, mean_by_station,
 )
 from noiselab.operators.cleaning import aircraft_events, drop_incomplete, filter_optional, filter_range
-from noiselab.operators.joins import attach_coordinates, broadcast_if_small, station_coordinates
+from noiselab.operators.joins import attach_coordinates, station_coordinates
 from noiselab.operators.ranking import loudest, number_rows, quietest
 from noiselab.schemas import (
     CHOICE_MIN_COUNT, DASHBOARD_ALTITUDE, DASHBOARD_COLUMNS, DASHBOARD_LEVEL, RANKING_MIN_COUNT,
@@ -61,7 +61,7 @@ def dashboard_base(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _with_coordinates(per_station: DataFrame, stations: DataFrame) -> DataFrame:
-    return per_station.join(broadcast_if_small(station_coordinates(stations)), "location_long", "left")
+    return per_station.join(station_coordinates(stations), "location_long", "left")
 
 
 def noise_heatmap(rows: DataFrame, stations: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noiselab.functions import epoch_of_day, floor_epoch, utc_date
-from noiselab.operators.joins import broadcast_if_small
 from noiselab.schemas import FEED_FIELD_NAMES, WEATHER_WINDOW
 from noiselab.sources.feed import exploded_rows, parse_envelopes
 
@@ -68,7 +67,7 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     """
     row_cols = [*FEED_FIELD_NAMES, "fetched_at"]
     windows = store_windows(parse_envelopes(responses)).withColumn("_hit", F.lit(True))
-    areas = broadcast_if_small(stations.select("location_long", "area").distinct())
+    areas = stations.select("location_long", "area").distinct()
 
     def with_window(df: DataFrame) -> DataFrame:
         return (df.join(areas, "location_long", "left")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from noiselab.functions import from_epoch, utc_date
 from noiselab.operators.aggregates import profile_columns, value_bounds
 from noiselab.operators.cleaning import aircraft_events
-from noiselab.operators.joins import broadcast_if_small
 from noiselab.schemas import AIRCRAFT_LABELS, DASHBOARD_ALTITUDE, DASHBOARD_LEVEL, FEED_FIELD_NAMES
 
 
@@ -36,7 +35,7 @@ def profile_event_columns(events: DataFrame) -> DataFrame:
 
 
 def _known_stations(stations: DataFrame) -> DataFrame:
-    return broadcast_if_small(stations.select("location_long").distinct().withColumn("_known", F.lit(True)))
+    return stations.select("location_long").distinct().withColumn("_known", F.lit(True))
 
 
 def unknown_station_events(events: DataFrame, stations: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def station_directory(events: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct (name, abbreviation) pairs that events name, with coordinates and event counts."""
     pairs = (events.where(F.col("location_long").isNotNull() & F.col("location_short").isNotNull())
              .groupBy("location_long", "location_short").agg(F.count(F.lit(1)).alias("events")))
-    coords = broadcast_if_small(stations.select("location_long", "latitude", "longitude"))
+    coords = stations.select("location_long", "latitude", "longitude")
     return pairs.join(coords, "location_long", "left").select(
         "location_long", "location_short", "latitude", "longitude", "events")
 

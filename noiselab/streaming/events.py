@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from noiselab.functions import bucket_start, from_epoch, utc_date
 from noiselab.operators.aggregates import aircraft_label
-from noiselab.operators.joins import broadcast_if_small, station_coordinates
+from noiselab.operators.joins import station_coordinates
 from noiselab.operators.ranking import number_rows
 from noiselab.plans.dashboard import dashboard_rows
 from noiselab.schemas import DASHBOARD_ALTITUDE, FEED_FIELD_NAMES, NOISE_EVENTS, RANKING_MIN_COUNT
@@ -94,7 +94,7 @@ def rank_aircraft(snapshot: DataFrame, min_count: int = RANKING_MIN_COUNT) -> Da
 
 def with_coordinates(snapshot: DataFrame, stations: DataFrame) -> DataFrame:
     """Join station coordinates onto a per-station snapshot."""
-    return snapshot.join(broadcast_if_small(station_coordinates(stations)), "location_long", "left")
+    return snapshot.join(station_coordinates(stations), "location_long", "left")
 
 
 def late_events(events: DataFrame, lateness_seconds: int = 6 * 3600) -> DataFrame:
