@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noiselab.functions import from_epoch, utc_hour
+from noiselab.functions import from_epoch, noise_radius, truncate_int, utc_hour
 from noiselab.operators.aggregates import (
     aircraft_label, frequent_values, heat_weights, level_stats, mean_by_bucket, mean_by_station,
 )
@@ -33,8 +33,8 @@ def default_altitude_range(rows: DataFrame):
     Truncating the maximum drops rows whose fractional altitude lies above its
     integer part, as the interactive range selector does.
     """
-    return rows.agg(F.struct(F.min("altitude").cast("long").alias("lo"),
-                             F.max("altitude").cast("long").alias("hi"))).scalar()
+    return rows.agg(F.struct(truncate_int(F.min("altitude")).alias("lo"),
+                             truncate_int(F.max("altitude")).alias("hi"))).scalar()
 
 
 def dashboard_rows(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1], altitude=None,
@@ -74,7 +74,7 @@ def station_noise(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean level per station with coordinates and the map radius ``(mean - 50) * 15``."""
     out = _with_coordinates(mean_by_station(rows), stations)
     return out.select("location_long", "location_short", "mean_sel_db", "events", "latitude", "longitude",
-                      ((F.col("mean_sel_db") - 50) * 15).alias("radius"))
+                      noise_radius("mean_sel_db").alias("radius"))
 
 
 def aircraft_ranking(rows: DataFrame, altitude=None, min_count: int = RANKING_MIN_COUNT) -> DataFrame:
