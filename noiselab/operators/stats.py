@@ -137,13 +137,20 @@ def bootstrap_fits(df: DataFrame, x: str, y: str, row_key: Column, replicates: i
                    keys: Sequence[str] = ()) -> DataFrame:
     """Slope and intercept of the weighted least-squares line for each bootstrap replicate and key.
 
-    ``x`` and ``y`` are centred on their overall means first (scalar subqueries)
-    so the weighted sums stay well conditioned.
+    The narrow (key, x, y) rows are spread evenly over all cores, each row is
+    repeated once per replicate with its Poisson(1) weight, and the weighted
+    sums are combined map-side, so the shuffle carries one partial row per
+    (task, key, replicate) whatever the share of rows in one key. ``x`` and
+    ``y`` are centred on their overall means first (scalar subqueries) so the
+    weighted sums stay well conditioned.
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     centre = rows.agg(F.struct(F.avg(x).alias("mx"), F.avg(y).alias("my"))).scalar()
     rows = rows.select(*keys, (F.col(x) - centre["mx"]).alias("_x"), (F.col(y) - centre["my"]).alias("_y"),
                        row_key.alias("_key"))
+    # The draws cost R operations per row; spread the narrow rows over every core first,
+    # whatever the layout of the input files.
+    rows = rows.repartition(df.sparkSession.sparkContext.defaultParallelism)
     drawn = (rows.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1))))
              .withColumn("_w", poisson_weight(F.col("_key"), F.col("replicate"), F.lit(int(seed))))
              .where(F.col("_w") > 0))
