@@ -25,6 +25,14 @@ from pyspark.sql import functions as F
 _U53 = float(1 << 53)
 
 
+def cores(spark) -> int:
+    """The session's default parallelism (all executor cores), or its shuffle partitions without a context."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = True,
               accuracy: int = 10000) -> DataFrame:
     """One row per probability: ``prob`` and ``value`` (null when no value is present).
@@ -150,7 +158,7 @@ def bootstrap_fits(df: DataFrame, x: str, y: str, row_key: Column, replicates: i
                        row_key.alias("_key"))
     # The draws cost R operations per row; spread the narrow rows over every core first,
     # whatever the layout of the input files.
-    rows = rows.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.repartition(cores(df.sparkSession))
     drawn = (rows.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1))))
              .withColumn("_w", poisson_weight(F.col("_key"), F.col("replicate"), F.lit(int(seed))))
              .where(F.col("_w") > 0))

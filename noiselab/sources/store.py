@@ -28,7 +28,12 @@ COMMITS = "_commits"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: the session's ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
     return path.rstrip("/")
