@@ -11,7 +11,7 @@ the join sees one row per station instead of one per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noiselab.functions import from_epoch, noise_radius, truncate_int, utc_hour
@@ -114,12 +114,18 @@ def noise_timeline(rows: DataFrame, station: str | None = None, aircraft: str |
 
 
 def timeline_choices(rows: DataFrame, min_count: int = CHOICE_MIN_COUNT) -> DataFrame:
-    """The valid station and aircraft-type choices of the timeline with their counts."""
-    stations = (rows.groupBy(F.col("location_long").alias("value")).agg(F.count(F.lit(1)).alias("events"))
+    """The valid station and aircraft-type choices of the timeline with their counts.
+
+    The rows are reduced once to counts per (station, type); both lists are
+    sums over that small table.
+    """
+    pairs = rows.groupBy("location_long", "type").agg(F.count(F.lit(1)).alias("_n"))
+    stations = (pairs.groupBy(F.col("location_long").alias("value")).agg(F.sum("_n").alias("events"))
                 .select(F.lit("station").alias("kind"), "value", "events", F.col("value").alias("display")))
-    types = (frequent_values(rows, "type", min_count)
-             .select(F.lit("aircraft").alias("kind"), F.col("type").alias("value"), "events",
-                     F.concat(F.col("type"), F.lit(" ("), F.col("events").cast("string"), F.lit(")"))
+    types = (pairs.groupBy(F.col("type").alias("value")).agg(F.sum("_n").alias("events"))
+             .where(F.col("events") >= min_count)
+             .select(F.lit("aircraft").alias("kind"), "value", "events",
+                     F.concat(F.col("value"), F.lit(" ("), F.col("events").cast("string"), F.lit(")"))
                      .alias("display")))
     return stations.unionByName(types)
 
@@ -129,7 +135,7 @@ def noise_timeline_all_choices(rows: DataFrame, resolutions=TIMELINE_RESOLUTIONS
     """The timeline for every station choice, aircraft choice and resolution; 'all' is null.
 
     The events are reduced once to sums and counts per (station, type, finest
-    bucket). The type choices are read off that small table, and every
+    bucket). The type choices are read off that small table with a window, and every
     coarser bucket is a union of finest ones (all resolutions are multiples
     of the finest, counted from the epoch), so the grouping sets for all
     choices and resolutions never touch the events again.
@@ -141,9 +147,10 @@ def noise_timeline_all_choices(rows: DataFrame, resolutions=TIMELINE_RESOLUTIONS
     fine = (rows.groupBy(F.col("location_long").alias("station"), "type",
                          (F.col("time") - F.pmod(F.col("time"), F.lit(finest * 60))).alias("_b"))
             .agg(F.sum("SEL_dB").alias("_sum"), F.count(F.lit(1)).alias("_n")))
-    choices = (fine.groupBy("type").agg(F.sum("_n").alias("_total")).where(F.col("_total") >= min_count)
-               .select(F.col("type").alias("_choice")))
-    marked = fine.join(choices, fine["type"] == choices["_choice"], "left").withColumnRenamed("_choice", "aircraft")
+    # A type is a choice when its finest-bucket counts add up to min_count; the window runs over
+    # the reduced table, whose rows per type are bounded by stations x buckets.
+    total = F.sum("_n").over(Window.partitionBy("type"))
+    marked = fine.withColumn("aircraft", F.when(total >= min_count, F.col("type")))
     spread = (marked.withColumn("resolution_minutes", F.explode(F.array(*[F.lit(r) for r in resolutions])))
               .withColumn("_bucket", F.col("_b") - F.pmod(F.col("_b"), F.col("resolution_minutes") * 60)))
     dims = ["resolution_minutes", "_bucket"]

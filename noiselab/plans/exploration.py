@@ -53,20 +53,27 @@ def exploration_set(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1
 
 def exploration_cut_points(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1],
                            trim=EXPLORATION_TRIM, altitude=EXPLORATION_ALTITUDE) -> DataFrame:
-    """Row counts after each cleaning step of the exploration set, with the exact cut points."""
+    """Row counts after each cleaning step of the exploration set, with the exact cut points.
+
+    The window is counted in one pass, the collapsed rows in another (all
+    three of their counts in one aggregate), plus the cut-point subquery.
+    """
     window_rows = exploration_window(events, start, end)
     distinct = exploration_distinct(window_rows)
-    cut, trimmed, out = _trim(distinct, True, trim, altitude)
+    cut = quantile_bounds(distinct, "SEL_dB", trim[0], trim[1], exact=True)
+    trimmed = F.col("SEL_dB").between(cut["lo"], cut["hi"])
+    steps = distinct.agg(F.struct(
+        F.count(F.lit(1)).alias("rows_distinct"),
+        F.count(F.when(trimmed, 1)).alias("rows_trimmed"),
+        F.count(F.when(trimmed & F.col("altitude").between(*altitude), 1)).alias("rows_out"))).scalar()
     counts = window_rows.agg(
         F.count(F.lit(1)).alias("rows_in_window"),
         F.count(F.when(F.col("altitude").isNotNull() & F.col("SEL_dB").isNotNull()
                        & ~F.isnan("altitude") & ~F.isnan("SEL_dB"), 1)).alias("rows_complete"))
     return counts.select(
-        "rows_in_window", "rows_complete",
-        distinct.agg(F.count(F.lit(1))).scalar().alias("rows_distinct"),
+        "rows_in_window", "rows_complete", steps["rows_distinct"].alias("rows_distinct"),
         cut["lo"].alias("p01"), cut["hi"].alias("p99"),
-        trimmed.agg(F.count(F.lit(1))).scalar().alias("rows_trimmed"),
-        out.agg(F.count(F.lit(1))).scalar().alias("rows_out"))
+        steps["rows_trimmed"].alias("rows_trimmed"), steps["rows_out"].alias("rows_out"))
 
 
 def altitude_trend(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1]) -> DataFrame:
