@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import functools
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +28,32 @@ COMMITS = "_commits"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: the session's ``spark.checkpoint.dir``."""
+    """The cluster's shared folder for intermediate tables: the session's ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a new temporary folder as its
+    checkpoint folder; on a cluster the setting is required.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         try:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path and _is_local(spark):
+        path = tempfile.mkdtemp(prefix="noiselab-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
     return path.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def default_location(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared folder for a job's output."""
     return "/".join([shared_dir(spark), "noiselab", *parts])
