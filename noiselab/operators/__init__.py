@@ -1,0 +1 @@
+"""DataFrame operators: cleaning filters, aggregates, joins, ranking and statistics."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the dashboard tables and the event store current."""
