@@ -9,6 +9,8 @@ also take an output folder; by default they write below the session's
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from noiselab.plans import dashboard as dash
@@ -313,8 +315,11 @@ def ingest_event_store(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or store.job_location(spark, "ingest_event_store", root)
     responses = tables.feed_responses(spark, root)
-    store.write_version(feed.quarantine_feed_responses(responses), f"{out}/quarantine")
-    version = store.write_version(ing.store_rows(responses), f"{out}/events", partition_by="event_date")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rejected = pool.submit(store.write_version, feed.quarantine_feed_responses(responses), f"{out}/quarantine")
+        stored = pool.submit(store.write_version, ing.store_rows(responses), f"{out}/events", "event_date")
+        rejected.result()
+        version = stored.result()
     return store.read_version(spark, f"{out}/events", version).select(*ing.STORE_COLUMNS)
 
 

@@ -78,7 +78,8 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     batch = with_window(store_rows(responses).select(*row_cols))
     replacing = batch.where(F.col("_hit")).select(*row_cols)
     stray = batch.where(F.col("_hit").isNull()).select(*row_cols)
-    same = [kept[c].eqNullSafe(stray[c]) for c in row_cols]
+    # Batch rows always have a time, so time is a plain equi-join key; the rest compare null-safe.
+    same = [kept["time"] == stray["time"]] + [kept[c].eqNullSafe(stray[c]) for c in row_cols if c != "time"]
     held = kept.join(stray, same, "left_semi").distinct()
     new_stray = stray.join(held, [stray[c].eqNullSafe(held[c]) for c in row_cols], "left_anti")
     return kept.unionByName(replacing).unionByName(new_stray)
