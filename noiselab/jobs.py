@@ -219,6 +219,11 @@ def daily_noise_exposure(spark: SparkSession, root: str, start=WEATHER_WINDOW[0]
     return expo.daily_noise_exposure(tables.noise_events(spark, root), start, end)
 
 
+def night_noise_share(spark: SparkSession, root: str, start=WEATHER_WINDOW[0], end=WEATHER_WINDOW[1]) -> DataFrame:
+    """Night events and the night share of sound energy per station and UTC day."""
+    return expo.night_noise_share(tables.noise_events(spark, root), start, end)
+
+
 # ---------------------------------------------------------------- fleet
 
 def load_fleet_register(spark: SparkSession, root: str) -> DataFrame:

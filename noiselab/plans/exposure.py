@@ -48,3 +48,20 @@ def daily_noise_exposure(events: DataFrame, start=WEATHER_WINDOW[0], end=WEATHER
         (10 * F.log10(F.col("_e") / F.col("events"))).alias("energy_mean_sel_db"),
         (10 * F.log10(F.col("_e") / SECONDS_PER_DAY)).alias("laeq_24h_db"),
         (10 * F.log10(F.col("_eden") / SECONDS_PER_DAY)).alias("lden_db"))
+
+
+def night_noise_share(events: DataFrame, start=WEATHER_WINDOW[0], end=WEATHER_WINDOW[1],
+                      max_level: float = MAX_PLAUSIBLE_LEVEL) -> DataFrame:
+    """Per UTC day and station: events, night events and the night share of the summed sound energy.
+
+    A night pass is one the feed files in its night slot (``SELn`` present).
+    Rows are those of :func:`daily_noise_exposure`.
+    """
+    rows = aircraft_events(events, start, end).where(
+        F.col("location_long").isNotNull() & F.col("SEL_dB").isNotNull() & (F.col("SEL_dB") <= max_level))
+    night = F.col("SELn").isNotNull()
+    sums = rows.groupBy(utc_date("time").alias("date"), F.col("location_long").alias("station")).agg(
+        F.count(F.lit(1)).alias("events"), F.count(F.when(night, 1)).alias("night_events"),
+        F.sum(_energy("SEL_dB")).alias("_e"), F.sum(F.when(night, _energy("SEL_dB")).otherwise(0.0)).alias("_n"))
+    return sums.select("date", "station", "events", "night_events",
+                       (F.col("_n") / F.col("_e")).alias("night_energy_share"))

@@ -18,4 +18,18 @@ SELECT date, station, count(*) AS events,
 FROM r GROUP BY date, station
 """
 
-REFERENCE_SQL = {"daily_noise_exposure": DAILY_NOISE_EXPOSURE_SQL}
+NIGHT_NOISE_SHARE_SQL = """
+WITH r AS (
+  SELECT CAST(make_timestamp((time - time % 86400) * 1000000) AS DATE) AS date, location_long AS station,
+         SEL_dB, SELn
+  FROM noise_events
+  WHERE label IN (21, 32, 33, 34) AND time >= 1735689600 AND time < 1742688000
+    AND location_long IS NOT NULL AND SEL_dB IS NOT NULL AND SEL_dB <= 140
+)
+SELECT date, station, count(*) AS events, count(*) FILTER (WHERE SELn IS NOT NULL) AS night_events,
+       sum(CASE WHEN SELn IS NOT NULL THEN pow(10, SEL_dB / 10) ELSE 0 END) / sum(pow(10, SEL_dB / 10))
+         AS night_energy_share
+FROM r GROUP BY date, station
+"""
+
+REFERENCE_SQL = {"daily_noise_exposure": DAILY_NOISE_EXPOSURE_SQL, "night_noise_share": NIGHT_NOISE_SHARE_SQL}
