@@ -108,7 +108,8 @@ def mix(docs: DataFrame, schedules: DataFrame, share: float = 1.5, repeats: int
     mixed = placed.withColumn("passes", F.coalesce(passes, F.array())).withColumn("mix", F.struct(
         F.col("plan_source_size").alias("source_size"), F.coalesce("plan_target", F.lit(0.0)).alias("target"),
         F.aggregate("passes", F.lit(0).cast("long"), lambda a, p: a + p["words"]).alias("taken"), "passes"))
-    return mixed.select(*docs.columns, "mix").orderBy(F.asc_nulls_last(F.get(F.col("mix.passes"), F.lit(0))["position"]))
+    first = F.get(F.col("mix.passes"), F.lit(0))["position"]
+    return mixed.select(*docs.columns, "mix").orderBy(F.asc_nulls_last(first), "doc_id")
 
 
 def _with_source(left: DataFrame, right: DataFrame) -> DataFrame:
