@@ -16,7 +16,7 @@ from noiselab.llm.groups import group_totals, salt
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX_CHARS = 64
-SAME_ID = F.expr("d.doc_id <=> c.doc_id")
+SAME_ID = "d.doc_id <=> c.doc_id"
 
 
 def folded(text: Column) -> Column:
@@ -46,7 +46,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     sizes = {"group_size": F.count(F.lit(1))}, {"group_size": F.sum("group_size")}
     same_length = group_totals(sketches, ["bytes"], *sizes).drop("group_size")
     same_prefix = group_totals(same_length, ["bytes", "prefix"], *sizes).select("doc_id")
-    hashed = docs.select("doc_id", "text").alias("d").join(same_prefix.alias("c"), SAME_ID, "left_semi").select(
+    hashed = docs.select("doc_id", "text").alias("d").join(same_prefix.alias("c"), F.expr(SAME_ID), "left_semi").select(
         "doc_id", F.sha2(folded(F.col("text")), 256).alias("text_hash"),
         salt("doc_id"))
     return group_totals(
@@ -59,4 +59,4 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without those whose text another row with a larger id repeats."""
     dropped = copy_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return docs.alias("d").join(dropped.select("doc_id").alias("c"), SAME_ID, "left_anti")
+    return docs.alias("d").join(dropped.select("doc_id").alias("c"), F.expr(SAME_ID), "left_anti")

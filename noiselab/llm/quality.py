@@ -86,8 +86,8 @@ class Voters(NamedTuple):
         similarity = self.project(described) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
-        weights = np.maximum(np.take_along_axis(similarity, nearest, 1), 1e-6)
-        return (weights * self.labels[nearest]).sum(1) / weights.sum(1)
+        weights = np.maximum(np.take_along_axis(similarity, nearest, 1), 1e-6).astype(float)
+        return np.clip((weights * self.labels[nearest]).sum(1) / weights.sum(1), 0, 1)
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Voters:

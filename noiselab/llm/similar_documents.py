@@ -96,7 +96,7 @@ def shingle_levels(docs: DataFrame) -> tuple[bytes, int]:
     chunks = docs.select("doc_id", "text").mapInArrow(count, "chunk int, counts binary")
     found = chunks.groupBy("chunk").applyInArrow(total, "chunk int, levels binary, total long").orderBy("chunk").collect()
     usual = sum(r["total"] for r in found) / COUNTERS
-    return b"".join(r["levels"] for r in found), int(8 * np.log2(usual + 6 * usual**0.5 + 9))
+    return b"".join(r["levels"] for r in found), int(8 * np.log2(usual + 4 * usual**0.5 + 4))
 
 
 def index_entries(shingles: np.ndarray, levels: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,9 +133,9 @@ def _entries(docs: DataFrame, levels: bytes, frequent: int) -> DataFrame:
     return docs.mapInArrow(run, "entry long, doc_id long, n int, rare int, set_a long")
 
 
-#: Similar sets differ in at most a nineteenth of their total size. A document with indexed pairs has all its rare
-#: shingles indexed too; two of them that meet only at pairs share no rare one, so they differ in all of these.
-POSSIBLE = "10 * least(a.n, b.n) >= 9 * greatest(a.n, b.n) AND a.set_a != b.set_a AND 19 * (a.rare + b.rare) <= a.n + b.n"
+#: Similar sets share at least 9/19 of their total size. A document with indexed pairs has all its rare shingles
+#: indexed too; two of them that meet only at pairs share no rare one, so they share at most what is left.
+POSSIBLE = "a.set_a != b.set_a AND 19 * least(a.n - a.rare, b.n - b.rare) >= 9 * (a.n + b.n)"
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
