@@ -81,6 +81,12 @@ def mix(docs: DataFrame, schedules: DataFrame, share: float = 1.5, repeats: int
     sources without a schedule are not taken, and empty documents have no pass.
     Rows that repeat a document are taken like others.
     """
+    first = F.get(F.col("mix.passes"), F.lit(0))["position"]
+    return _planned(docs, schedules, share, repeats).orderBy(F.asc_nulls_last(first), "doc_id")
+
+
+def _planned(docs: DataFrame, schedules: DataFrame, share: float, repeats: int) -> DataFrame:
+    """The documents with their ``mix``, in no order."""
     places = F.struct(F.xxhash64("doc_id"), F.col("doc_id"), F.col("size"))
     rows = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -89,14 +95,11 @@ def mix(docs: DataFrame, schedules: DataFrame, share: float = 1.5, repeats: int
     before = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
     plan = _with_source(slices.withColumn("slice_start", before).drop("slice_size"), planned)
     within = Window.partitionBy("source", "slice").orderBy(places)
-    size, start = F.col("size"), F.col("slice_start") + F.sum("size").over(within) - F.col("size")
-    wanted = F.round("target").cast("long")
+    size, wanted = F.col("size"), F.round("plan_target").cast("long")
     placed = rows.alias("d").join(
         plan.alias("p"), F.expr("d.source <=> p.source AND d.slice = p.slice"), "left"
     ).select("d.*", *[F.col(f"p.{c}").alias(f"plan_{c}") for c in plan.columns if c not in ("source", "slice")])
-    start = F.col("plan_slice_start") + F.sum("size").over(within) - F.col("size")
-    wanted = F.round("plan_target").cast("long")
-    placed = placed.withColumn("plan_start", start)
+    placed = placed.withColumn("plan_start", F.col("plan_slice_start") + F.sum("size").over(within) - size)
 
     def one_pass(n):
         at = F.col("plan_start") + n * F.col("plan_source_size")
@@ -108,8 +111,7 @@ def mix(docs: DataFrame, schedules: DataFrame, share: float = 1.5, repeats: int
     mixed = placed.withColumn("passes", F.coalesce(passes, F.array())).withColumn("mix", F.struct(
         F.col("plan_source_size").alias("source_size"), F.coalesce("plan_target", F.lit(0.0)).alias("target"),
         F.aggregate("passes", F.lit(0).cast("long"), lambda a, p: a + p["words"]).alias("taken"), "passes"))
-    first = F.get(F.col("mix.passes"), F.lit(0))["position"]
-    return mixed.select(*docs.columns, "mix").orderBy(F.asc_nulls_last(first), "doc_id")
+    return mixed.select(*docs.columns, "mix")
 
 
 def _with_source(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def take(docs: DataFrame, schedules: DataFrame, share: float = 1.5, repeats: int
     white space between them.
     """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
-    chosen = mix(rows, schedules, share, repeats).select("document", "size", F.inline("mix.passes"))
+    chosen = _planned(rows, schedules, share, repeats).select("document", "size", F.inline("mix.passes"))
     pieces = F.regexp_extract_all(F.col("document.text"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), ""))
     ordered = chosen.orderBy("position", "document.doc_id")
