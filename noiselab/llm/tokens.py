@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from noiselab.llm.words import text_bytes
 
-MAX_PIECES = 1_000_000
-BATCH_BYTES = 1 << 24
+MAX_PIECES = 400_000
+BATCH_BYTES = 1 << 23
 WIDE_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 _SPACE = np.zeros(256, dtype=bool)
