@@ -251,8 +251,8 @@ def quietest_per_seat(spark: SparkSession, root: str, n: int = 10, start=SHORT_W
     """The n aircraft with the least noise per seat; logs a warning when fewer exist."""
     ranked = fl.quietest_per_seat(fleet_noise_fanout(spark, root, start, end), n)
     if report:
-        # The result holds at most n rows; keep it so the count and the caller share one run.
-        ranked = ranked.persist()
+        # At most n rows: computed once here, for the count and the caller alike.
+        ranked = spark.createDataFrame(ranked.collect(), ranked.schema)
         fl.report_shortfall(ranked, n)
     return ranked
 

@@ -7,10 +7,6 @@ so the 12-row station table is broadcast while a large one would get a
 shuffle join. Sides derived from the events (aggregates, choice lists) are
 sized at run time by adaptive query execution, which switches to a broadcast
 join only once the shuffle that produces them shows they are small.
-
-:func:`broadcast_if_small` is for callers who want the decision explicit: it
-counts at most ``max_rows + 1`` rows and hints a broadcast only below the
-bound, at the price of one extra job that computes the side.
 """
 
 from __future__ import annotations
@@ -18,15 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def station_coordinates(stations: DataFrame) -> DataFrame:
     """Station name to latitude and longitude."""

@@ -59,6 +59,11 @@ def quantile_bounds(df: DataFrame, col: str, lo: float, hi: float, exact: bool =
     ).scalar()
 
 
+def _varies(col: str | Column) -> Column:
+    """Whether a group holds two different values; a merged variance of equal values need not be exactly zero."""
+    return F.min(col) < F.max(col)
+
+
 def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), r2: bool = False,
                varying_y: bool = False) -> DataFrame:
     """Least-squares line ``y = intercept + slope * x`` per key over rows with both present.
@@ -73,16 +78,17 @@ def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), r2: bool
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
         F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(x, y).alias("_cxy"),
+        _varies(x).alias("_x_varies"), _varies(y).alias("_y_varies"),
     )
-    defined = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    defined = F.col("_x_varies")
     if varying_y:
-        defined = defined & (F.col("_vy") > 0)
+        defined = defined & F.col("_y_varies")
     slope = F.when(defined, F.col("_cxy") / F.col("_vx"))
     out = stats.withColumn("slope", slope).withColumn(
         "intercept", F.when(defined, F.col("_my") - F.col("slope") * F.col("_mx")))
     cols = [*keys, "slope", "intercept", "n"]
     if r2:
-        out = out.withColumn("r2", F.when(defined & (F.col("_vy") > 0),
+        out = out.withColumn("r2", F.when(defined & F.col("_y_varies"),
                                           F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))))
         cols.append("r2")
     return out.select(*cols)
@@ -99,9 +105,10 @@ def two_regressor_fit(df: DataFrame, x1: str, x2: str, y: str) -> Column:
         F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
         F.var_pop(x1).alias("s11"), F.var_pop(x2).alias("s22"), F.covar_pop(x1, x2).alias("s12"),
         F.covar_pop(x1, y).alias("s1y"), F.covar_pop(x2, y).alias("s2y"),
+        (_varies(x1) & _varies(x2)).alias("vary"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    ok = (F.col("n") >= 3) & (det > 0)
+    ok = (F.col("n") >= 3) & F.col("vary") & (det > 0)
     b1 = F.when(ok, (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det)
     b2 = F.when(ok, (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det)
     coef = s.select(b1.alias("b1"), b2.alias("b2"), "m1", "m2", "my", "n")
@@ -117,7 +124,7 @@ def pearson(x: str, y: str) -> Column:
     xs = F.when(both, F.col(x))
     ys = F.when(both, F.col(y))
     vx, vy, cxy = F.var_pop(xs), F.var_pop(ys), F.covar_pop(xs, ys)
-    return F.when((F.count(xs) >= 2) & (vx > 0) & (vy > 0), cxy / F.sqrt(vx * vy))
+    return F.when(_varies(xs) & _varies(ys), cxy / F.sqrt(vx * vy))
 
 
 def _poisson_thresholds(kmax: int = 20) -> list[float]:
@@ -166,10 +173,10 @@ def bootstrap_fits(df: DataFrame, x: str, y: str, row_key: Column, replicates: i
         F.sum("_w").alias("sw"), F.sum(F.col("_w") * F.col("_x")).alias("sx"),
         F.sum(F.col("_w") * F.col("_y")).alias("sy"),
         F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("sxx"),
-        F.sum(F.col("_w") * F.col("_x") * F.col("_y")).alias("sxy"),
+        F.sum(F.col("_w") * F.col("_x") * F.col("_y")).alias("sxy"), _varies("_x").alias("varies"),
     )
     denom = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("sw") >= 2) & (denom > 0),
+    slope = F.when(F.col("varies") & (denom > 0),
                    (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
     fits = sums.withColumn("slope", slope).withColumn(
         "_ic", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw"))

@@ -34,18 +34,20 @@ def daily_noise_exposure(events: DataFrame, start=WEATHER_WINDOW[0], end=WEATHER
                          max_level: float = MAX_PLAUSIBLE_LEVEL) -> DataFrame:
     """Per UTC day and station: events, energy-mean SEL, LAeq over 24 h and Lden, in dB.
 
-    Rows are aircraft events of the window with a station and a level of at
-    most ``max_level``; Lden uses those rows that also carry ``SELden``.
+    Rows are aircraft events of the window with a station and a level. Levels
+    above ``max_level`` are left out of the sums and counted as
+    ``implausible_events``; Lden uses those rows that also carry ``SELden``.
     """
     rows = aircraft_events(events, start, end).where(
-        F.col("location_long").isNotNull() & F.col("SEL_dB").isNotNull() & (F.col("SEL_dB") <= max_level))
+        F.col("location_long").isNotNull() & F.col("SEL_dB").isNotNull())
+    plausible = F.col("SEL_dB") <= max_level
     sums = rows.groupBy(utc_date("time").alias("date"), F.col("location_long").alias("station")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum(_energy("SEL_dB")).alias("_e"),
-        F.sum(F.when(F.col("SELden") <= max_level + 10, _energy("SELden"))).alias("_eden"))
+        F.count(F.when(plausible, 1)).alias("events"), F.count(F.when(~plausible, 1)).alias("implausible_events"),
+        F.sum(F.when(plausible, _energy("SEL_dB"))).alias("_e"),
+        F.sum(F.when(plausible, _energy("SELden"))).alias("_eden"))
     return sums.select(
-        "date", "station", "events",
-        (10 * F.log10(F.col("_e") / F.col("events"))).alias("energy_mean_sel_db"),
+        "date", "station", "events", "implausible_events",
+        (10 * F.log10(F.try_divide("_e", "events"))).alias("energy_mean_sel_db"),
         (10 * F.log10(F.col("_e") / SECONDS_PER_DAY)).alias("laeq_24h_db"),
         (10 * F.log10(F.col("_eden") / SECONDS_PER_DAY)).alias("lden_db"))
 
@@ -58,10 +60,13 @@ def night_noise_share(events: DataFrame, start=WEATHER_WINDOW[0], end=WEATHER_WI
     Rows are those of :func:`daily_noise_exposure`.
     """
     rows = aircraft_events(events, start, end).where(
-        F.col("location_long").isNotNull() & F.col("SEL_dB").isNotNull() & (F.col("SEL_dB") <= max_level))
+        F.col("location_long").isNotNull() & F.col("SEL_dB").isNotNull())
+    plausible = F.col("SEL_dB") <= max_level
     night = F.col("SELn").isNotNull()
     sums = rows.groupBy(utc_date("time").alias("date"), F.col("location_long").alias("station")).agg(
-        F.count(F.lit(1)).alias("events"), F.count(F.when(night, 1)).alias("night_events"),
-        F.sum(_energy("SEL_dB")).alias("_e"), F.sum(F.when(night, _energy("SEL_dB")).otherwise(0.0)).alias("_n"))
-    return sums.select("date", "station", "events", "night_events",
+        F.count(F.when(plausible, 1)).alias("events"), F.count(F.when(~plausible, 1)).alias("implausible_events"),
+        F.count(F.when(plausible & night, 1)).alias("night_events"),
+        F.sum(F.when(plausible, _energy("SEL_dB"))).alias("_e"),
+        F.sum(F.when(plausible & night, _energy("SEL_dB")).otherwise(0.0)).alias("_n"))
+    return sums.select("date", "station", "events", "implausible_events", "night_events",
                        (F.col("_n") / F.col("_e")).alias("night_energy_share"))

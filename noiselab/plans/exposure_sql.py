@@ -9,12 +9,12 @@ WITH r AS (
          SEL_dB, SELden
   FROM noise_events
   WHERE label IN (21, 32, 33, 34) AND time >= 1735689600 AND time < 1742688000
-    AND location_long IS NOT NULL AND SEL_dB IS NOT NULL AND SEL_dB <= 140
+    AND location_long IS NOT NULL AND SEL_dB IS NOT NULL
 )
-SELECT date, station, count(*) AS events,
-       10 * log10(sum(pow(10, SEL_dB / 10)) / count(*)) AS energy_mean_sel_db,
-       10 * log10(sum(pow(10, SEL_dB / 10)) / 86400) AS laeq_24h_db,
-       10 * log10(sum(CASE WHEN SELden <= 150 THEN pow(10, SELden / 10) END) / 86400) AS lden_db
+SELECT date, station, count(*) FILTER (SEL_dB <= 140) AS events, count(*) FILTER (SEL_dB > 140) AS implausible_events,
+       10 * log10(avg(pow(10, SEL_dB / 10)) FILTER (SEL_dB <= 140)) AS energy_mean_sel_db,
+       10 * log10(sum(pow(10, SEL_dB / 10)) FILTER (SEL_dB <= 140) / 86400) AS laeq_24h_db,
+       10 * log10(sum(pow(10, SELden / 10)) FILTER (SEL_dB <= 140) / 86400) AS lden_db
 FROM r GROUP BY date, station
 """
 
@@ -24,10 +24,12 @@ WITH r AS (
          SEL_dB, SELn
   FROM noise_events
   WHERE label IN (21, 32, 33, 34) AND time >= 1735689600 AND time < 1742688000
-    AND location_long IS NOT NULL AND SEL_dB IS NOT NULL AND SEL_dB <= 140
+    AND location_long IS NOT NULL AND SEL_dB IS NOT NULL
 )
-SELECT date, station, count(*) AS events, count(*) FILTER (WHERE SELn IS NOT NULL) AS night_events,
-       sum(CASE WHEN SELn IS NOT NULL THEN pow(10, SEL_dB / 10) ELSE 0 END) / sum(pow(10, SEL_dB / 10))
+SELECT date, station, count(*) FILTER (SEL_dB <= 140) AS events, count(*) FILTER (SEL_dB > 140) AS implausible_events,
+       count(*) FILTER (SEL_dB <= 140 AND SELn IS NOT NULL) AS night_events,
+       sum(CASE WHEN SELn IS NOT NULL THEN pow(10, SEL_dB / 10) ELSE 0 END) FILTER (SEL_dB <= 140)
+         / sum(pow(10, SEL_dB / 10)) FILTER (SEL_dB <= 140)
          AS night_energy_share
 FROM r GROUP BY date, station
 """

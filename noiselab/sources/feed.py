@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from noiselab.schemas import FEED_FIELDS
 
-# The envelope read with values kept as their JSON text.
-ENVELOPE_SCHEMA = "metadata string, rows array<array<string>>"
+# Rows are read as JSON text first, so that a malformed one does not spoil the others.
+ENVELOPE_SCHEMA = "metadata string, rows array<string>"
 HEADERS_AS_OBJECT = "struct<headers: array<string>>"
 HEADERS_AS_LIST = "array<struct<headers: string>>"
 
@@ -76,11 +76,11 @@ def exploded_rows(envelopes: DataFrame) -> DataFrame:
     located = ok.selectExpr(*RESPONSE_COLUMNS, "size(headers) AS _n_headers", "rows", *positions)
     rows = located.selectExpr(
         *RESPONSE_COLUMNS, "_n_headers", *[f"`_p_{name}`" for name, _ in FEED_FIELDS],
-        "posexplode(rows) AS (row_index, _values)")
+        "posexplode(transform(rows, r -> from_json(r, 'array<string>'))) AS (row_index, _values)")
     raw = [f"CASE WHEN `_p_{name}` > 0 THEN try_element_at(_values, CAST(`_p_{name}` AS INT)) END AS `_r_{name}`"
            for name, _ in FEED_FIELDS]
     picked = rows.selectExpr(*RESPONSE_COLUMNS, "CAST(row_index AS INT) AS row_index",
-                             "size(_values) = _n_headers AS arity_ok", *raw)
+                             "coalesce(size(_values) = _n_headers, false) AS arity_ok", *raw)
     decoded = picked.selectExpr(
         *RESPONSE_COLUMNS, "row_index", "arity_ok",
         *[f"CAST({_typed_sql(f'`_r_{name}`', dtype)} AS {dtype.simpleString()}) AS `{name}`"
@@ -110,7 +110,7 @@ def quarantine_feed_responses(responses: DataFrame) -> DataFrame:
 
     Whole responses: ``http_error`` (status other than 200) or ``bad_body``
     (null, truncated or not an envelope); their ``row_index`` is null. Rows:
-    ``bad_arity`` (value count differs from header count), otherwise
+    ``bad_arity`` (not an array, or value count differs from header count), otherwise
     ``outside_window`` (time null or outside the requested window).
     """
     env = parse_envelopes(responses)
