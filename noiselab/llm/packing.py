@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noiselab.llm import staging
-from noiselab.llm.tokens import bounded_slices, encoder
+from noiselab.llm.tokens import PieceEncoder, bounded_slices
 
 SEQUENCE_TOKENS = 2048
 
@@ -29,10 +29,11 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     32-bit integers). A null text counts as empty.
     """
     def run(batches):
+        encoder = PieceEncoder(tokenizer_json)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in bounded_slices(batch, "text"):
-                ids, starts = encoder(tokenizer_json).encode(piece.column("text"))
+                ids, starts = encoder.encode(piece.column("text"))
                 counts = np.diff(starts) + 1
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
                 ends = np.cumsum(counts)

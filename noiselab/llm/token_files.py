@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noiselab.llm import id_coder
-from noiselab.llm.tokens import bounded_slices, encoder
+from noiselab.llm.tokens import PieceEncoder, bounded_slices
 
 FRAME_IDS = id_coder.BLOCKS * id_coder.LONGEST_BLOCK
 FRAME = ("part int, frame int, doc_ids array<bigint>, doc_tokens array<bigint>, n_ids bigint, "
@@ -31,10 +31,11 @@ def write_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> N
     A frame holds ``FRAME_IDS`` ids, or one document if that is longer.
     """
     def run(batches):
+        encoder = PieceEncoder(tokenizer_json)
         part, frame, texts, held, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
             for piece in bounded_slices(batch, "text", 1 << 21):
-                ids, starts = encoder(tokenizer_json).encode(piece.column("text"))
+                ids, starts = encoder.encode(piece.column("text"))
                 held.append(np.insert(ids, starts[1:], end_id))
                 texts += zip(piece.column("doc_id").to_pylist(), (np.diff(starts) + 1).tolist())
                 size += len(held[-1])

@@ -8,7 +8,6 @@ most of the work on natural text.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 
@@ -94,12 +93,6 @@ class PieceEncoder:
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> PieceEncoder:
-    """The encoder of this Python worker, kept from task to task with the pieces it knows."""
-    return PieceEncoder(tokenizer_json)
-
-
 def bounded_slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES):
     """Slices of a batch whose text column holds about ``limit`` bytes each, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
