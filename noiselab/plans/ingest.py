@@ -6,8 +6,9 @@ the response it came from, partitioned by the UTC date of the event. A window
 again, the later fetch replaces every row of the earlier one.
 
 Choosing the latest response is an aggregate over responses (one row each),
-not over events; the events of the chosen responses are then kept with a
-semi-join, so no event-level window or sort is needed.
+not over events; a semi-join keeps the chosen responses before their events are
+decoded, so no event-level window or sort is needed and replaced fetches cost
+no decoding.
 """
 
 from __future__ import annotations
@@ -39,10 +40,9 @@ def store_rows(responses: DataFrame) -> DataFrame:
     of each window counts, and rows equal in all 24 fields collapse to one
     (keeping the latest landing when the same row came from two windows).
     """
-    envelopes = parse_envelopes(responses)
-    counting = latest_responses(envelopes).select("response_id")
-    rows = exploded_rows(envelopes).where(F.col("in_window"))
-    kept = rows.join(counting, "response_id", "left_semi")
+    counting = latest_responses(parse_envelopes(responses)).select("response_id")
+    latest = responses.join(counting, "response_id", "left_semi")
+    kept = exploded_rows(parse_envelopes(latest)).where(F.col("in_window"))
     collapsed = kept.groupBy(*FEED_FIELD_NAMES).agg(F.max(F.struct("fetched_at", "response_id")).alias("_src"))
     return collapsed.select(*FEED_FIELD_NAMES, F.col("_src.fetched_at").alias("fetched_at"),
                             F.col("_src.response_id").alias("response_id"),

@@ -50,14 +50,15 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
     ``envelope_ok`` is true when the status is 200 and the body is a JSON
     object holding both ``metadata`` (in either shape) and ``rows``.
     """
+    # As a generator's result, the parsed body is not computed again for every filter and column that uses it.
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
-    parsed = responses.select(*RESPONSE_COLUMNS, env.alias("_env"))
-    meta = F.col("_env.metadata")
+    parsed = responses.select(*RESPONSE_COLUMNS, F.inline(F.array(env)))
+    meta = F.col("metadata")
     as_object = F.from_json(meta, HEADERS_AS_OBJECT)["headers"]
     as_list = F.transform(F.from_json(meta, HEADERS_AS_LIST), lambda h: h["headers"])
     headers = F.coalesce(as_object, as_list)
     return parsed.select(
-        *RESPONSE_COLUMNS, headers.alias("headers"), F.col("_env.rows").alias("rows"),
+        *RESPONSE_COLUMNS, headers.alias("headers"), "rows",
     ).withColumn(
         "envelope_ok",
         (F.col("http_status") == 200) & F.col("headers").isNotNull() & F.col("rows").isNotNull(),

@@ -235,3 +235,9 @@ def test_backfill_lists_unusable_slices(spark, tmp_path):
     rows = {r.window_start: (r.attempts, r.last_status) for r in out.collect()}
     assert 3600 not in rows and 7200 not in rows
     assert rows[10800] == (2, 200) and rows[0] == (0, None) and len(rows) == 22
+
+
+def test_bodies_are_parsed_once(spark, root_sf001):
+    decoded = feed.decode_feed_responses(tables.feed_responses(spark, root_sf001))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(metadata") == 1
