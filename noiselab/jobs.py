@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noiselab.functions import utc_date
 from noiselab.plans import dashboard as dash
 from noiselab.plans import exploration as expl
 from noiselab.plans import exposure as expo
@@ -331,13 +332,13 @@ def ingest_event_store(spark: SparkSession, root: str, out: str | None = None) -
 def merge_refetched_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the landed responses into the stored events, replacing re-fetched windows; returns the merge.
 
-    The merged store is written to ``<out>/events`` as a new version.
+    The merged store is written to ``<out>/events`` as a new version, partitioned by ``event_date``.
     """
     out = out or store.job_location(spark, "merge_refetched_windows", root)
     merged = ing.merge_refetched_windows(tables.noise_events(spark, root), tables.feed_responses(spark, root),
                                          tables.stations(spark, root))
-    version = store.write_version(merged, f"{out}/events")
-    return store.read_version(spark, f"{out}/events", version)
+    version = store.write_version(merged.withColumn("event_date", utc_date("time")), f"{out}/events", "event_date")
+    return store.read_version(spark, f"{out}/events", version).select(*merged.columns)
 
 
 def backfill_missing_slices(spark: SparkSession, root: str, start=WEATHER_WINDOW[0],

@@ -83,10 +83,10 @@ def write_version(df: DataFrame, path: str, partition_by=None, version: str | No
     tag written twice counts once, with its latest version.
     """
     version = version or new_version()
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(f"{path}/data/{version}")
+    by = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    # Brings the rows of a partition folder together first, so its files don't grow in number with the tasks.
+    rows = df.hint("rebalance", *[F.col(c) for c in by]) if by else df
+    rows.write.mode("errorifexists").partitionBy(*by).parquet(f"{path}/data/{version}")
     spark = df.sparkSession
     log = spark.createDataFrame([(version, tag, _dt.datetime.now(_dt.timezone.utc))],
                                 "version string, tag string, committed_at timestamp")

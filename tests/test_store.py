@@ -47,3 +47,11 @@ def test_missing_table_raises(spark, tmp_path):
 def test_job_location_separates_inputs(spark):
     a, b = store.job_location(spark, "job", "/data/a"), store.job_location(spark, "job", "/data/b")
     assert a != b and a.startswith(store.shared_dir(spark))
+
+
+def test_files_per_partition_do_not_grow_with_tasks(spark, tmp_path):
+    rows = spark.range(0, 4000, numPartitions=16).selectExpr("id", "id % 5 AS day")
+    version = store.write_version(rows, str(tmp_path), "day")
+    files = list((tmp_path / "data" / version).glob("day=*/*.parquet"))
+    assert len(files) == 5
+    assert store.read_current(spark, str(tmp_path)).groupBy("day").count().where("count = 800").count() == 5
