@@ -4,7 +4,8 @@
     python -m noiselab aircraft_ranking /data/noise --param start=2025-03-01 --param min_count=20 --show 20
 
 With ``--out`` the result is published as a new version of the table at that
-folder; otherwise the first rows are shown. Parameters are passed to the job
+folder; jobs that write tables of their own put them there and their result is
+shown. Without it, the first rows are shown. Parameters are passed to the job
 as keyword arguments; whole numbers and decimals are converted, anything else
 stays text. On a cluster, submit a two-line script that calls
 ``noiselab.__main__.main()`` with ``spark-submit --py-files noiselab.zip``.
@@ -39,7 +40,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="noiselab", description="Run one noiselab job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("root", help="folder holding the stored tables (<root>/<table>.parquet)")
-    parser.add_argument("--out", help="publish the result as a new version of the table at this folder")
+    parser.add_argument("--out", help="folder for the result, or for the tables that the job writes")
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no --out is given")
     args = parser.parse_args(argv)
@@ -48,8 +49,13 @@ def main(argv=None) -> None:
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.sql.adaptive.enabled", "true")
              .getOrCreate())
-    result = getattr(jobs, args.job)(spark, args.root, **{k: _value(v) for k, v in params.items()})
-    if args.out:
+    job = getattr(jobs, args.job)
+    options = {k: _value(v) for k, v in params.items()}
+    writes = "out" in inspect.signature(job).parameters
+    if writes and args.out:
+        options["out"] = args.out
+    result = job(spark, args.root, **options)
+    if args.out and not writes:
         print(store.write_version(result, args.out))
     else:
         result.show(args.show, truncate=False)
