@@ -12,18 +12,24 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noiselab.functions import utc_date
 from noiselab.plans import dashboard as dash
 from noiselab.plans import exploration as expl
 from noiselab.plans import exposure as expo
-from noiselab.plans import ingest as ing
 from noiselab.plans import fleet as fl
+from noiselab.plans import imports as imp
+from noiselab.plans import ingest as ing
+from noiselab.plans import landing as land
+from noiselab.plans import overflights as fly
 from noiselab.plans import quality as qual
 from noiselab.plans import refresh as rf
 from noiselab.plans import weather as wx
-from noiselab.schemas import FULL_WINDOW, NOISE_EVENTS, SHORT_WINDOW, WEATHER_WINDOW
-from noiselab.sources import feed, store, tables
+from noiselab.schemas import (
+    AIRPORT_WEATHER_STATION, FULL_WINDOW, NOISE_EVENTS, OVERFLIGHT_GAP, SHORT_WINDOW, WEATHER_WINDOW,
+)
+from noiselab.sources import event_service, feed, store, tables
 from noiselab.streaming import events as stream
 from noiselab.streaming import feed as stream_feed
 
@@ -64,6 +70,12 @@ def aircraft_ranking_by_station(spark: SparkSession, root: str, start=SHORT_WIND
     return dash.aircraft_ranking_by_station(_rows(spark, root, start, end, altitude), min_count)
 
 
+def aircraft_level_model(spark: SparkSession, root: str, start=FULL_WINDOW[0], end=FULL_WINDOW[1],
+                         min_count: int = 10) -> DataFrame:
+    """Aircraft types ranked by their fitted level at equal altitude and distance."""
+    return dash.aircraft_level_model(_rows(spark, root, start, end), min_count)
+
+
 def quietest_types(spark: SparkSession, root: str, k: int = 5, min_count: int = 10, **window) -> DataFrame:
     """The k quietest ranked aircraft types."""
     return dash.quietest_types(aircraft_ranking(spark, root, min_count=min_count, **window), k)
@@ -295,6 +307,11 @@ def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return qual.event_quality_report(tables.noise_events(spark, root), tables.stations(spark, root))
 
 
+def overflights(spark: SparkSession, root: str, gap: int = OVERFLIGHT_GAP) -> DataFrame:
+    """Events of one aircraft at successive stations joined into single overflights."""
+    return fly.overflights(tables.noise_events(spark, root), gap)
+
+
 def approx_daily_flights(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct flights per station and day."""
     return qual.approx_daily_flights(tables.noise_events(spark, root))
@@ -341,6 +358,50 @@ def merge_refetched_windows(spark: SparkSession, root: str, out: str | None = No
     return store.read_version(spark, f"{out}/events", version).select(*merged.columns)
 
 
+def land_event_window(spark: SparkSession, root: str, url: str, start=WEATHER_WINDOW[0], end=WEATHER_WINDOW[1],
+                      out: str | None = None, max_rounds: int = 5) -> DataFrame:
+    """Land the event service's raw answers for every area and hour of a window, retrying failures.
+
+    ``url`` is the service's URL template (see :func:`noiselab.sources.event_service.http_fetch`);
+    the areas are those of the stored stations.
+    """
+    out = out or store.job_location(spark, "land_event_window", root)
+    return land.land_event_window(ing.slice_grid(tables.stations(spark, root), start, end),
+                                  event_service.http_answers(url), out, max_rounds)
+
+
+def import_weather_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Import the delivered weather workbooks into one table of daily observations.
+
+    Writes ``<out>/weather`` and ``<out>/unreadable_weather_workbooks``.
+    """
+    out = out or store.job_location(spark, "import_weather_workbooks", root)
+    return imp.import_workbooks(tables.workbooks(spark, root), "weather", imp.weather_table, out)
+
+
+def import_fleet_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Import the delivered fleet workbooks into one table of airframes and their seats.
+
+    Writes ``<out>/fleet`` and ``<out>/unreadable_fleet_workbooks``.
+    """
+    out = out or store.job_location(spark, "import_fleet_workbooks", root)
+    return imp.import_workbooks(tables.workbooks(spark, root), "fleet", imp.fleet_table, out)
+
+
+def noise_weather_from_landing(spark: SparkSession, root: str, start=WEATHER_WINDOW[0], end=WEATHER_WINDOW[1],
+                               station_number: int = AIRPORT_WEATHER_STATION, out: str | None = None) -> DataFrame:
+    """Daily noise and weather straight from landed responses and workbooks, through the stored tables.
+
+    Writes what :func:`ingest_event_store` and :func:`import_weather_workbooks` write, then
+    reads the day folders of the window and the weather of one weather station.
+    """
+    out = out or store.job_location(spark, "noise_weather_from_landing", root)
+    events = ingest_event_store(spark, root, out)
+    weather = import_weather_workbooks(spark, root, out).where(F.col("STN") == station_number)
+    return wx.daily_noise_weather(wx.station_daily_noise(events, start, end),
+                                  weather.drop("workbook_id", "sheet_row"))
+
+
 def backfill_missing_slices(spark: SparkSession, root: str, start=WEATHER_WINDOW[0],
                             end=WEATHER_WINDOW[1]) -> DataFrame:
     """Area-hour slices still lacking a usable response."""

@@ -212,3 +212,40 @@ def trend_band(df: DataFrame, x: str, y: str, n_boot: int = 1000, ci: float = 95
         F.count(F.lit(1)).alias("replicates"))
     return band.select(F.col("point").cast("int"), x, (full["intercept"] + full["slope"] * F.col(x)).alias("fit"),
                        F.get("_q", 0).alias("lower"), F.get("_q", 1).alias("upper"), "replicates")
+
+
+def common_slopes(groups: DataFrame) -> Column:
+    """Slopes ``(a, b)`` of ``y = own level + a * x1 + b * x2`` with one own level per group, by least squares.
+
+    ``groups`` holds per group the sizes, means and population moments that
+    :func:`group_moments` gives. Only the variation within groups decides the slopes;
+    they are null when it leaves them open: a regressor constant within every
+    group, or both on a line. A scalar-subquery struct with the overall means ``m1`` and ``m2``.
+    """
+    def within(moment: str) -> Column:
+        return F.sum(F.col("n") * F.col(moment))
+
+    s = groups.agg(
+        within("s11").alias("s11"), within("s22").alias("s22"), within("s12").alias("s12"),
+        within("s1y").alias("s1y"), within("s2y").alias("s2y"),
+        (F.max("x1_varies") & F.max("x2_varies")).alias("vary"),
+        (within("m1") / F.sum("n")).alias("m1"), (within("m2") / F.sum("n")).alias("m2"))
+    det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
+    # Rounding leaves regressors on a line a determinant near, not at, zero.
+    ok = F.col("vary") & (det > 1e-12 * F.col("s11") * F.col("s22"))
+    return s.select(F.struct(
+        F.when(ok, (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det).alias("a"),
+        F.when(ok, (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det).alias("b"),
+        "m1", "m2")).scalar()
+
+
+def group_moments(df: DataFrame, key: str | Column, x1: str, x2: str, y: str) -> DataFrame:
+    """Per group: size ``n``, means ``m1, m2, my`` and the population moments of two regressors and a value."""
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
+        F.when(_varies(x1), F.var_pop(x1)).otherwise(0.0).alias("s11"),
+        F.when(_varies(x2), F.var_pop(x2)).otherwise(0.0).alias("s22"),
+        F.when(_varies(x1) & _varies(x2), F.covar_pop(x1, x2)).otherwise(0.0).alias("s12"),
+        F.when(_varies(x1), F.covar_pop(x1, y)).otherwise(0.0).alias("s1y"),
+        F.when(_varies(x2), F.covar_pop(x2, y)).otherwise(0.0).alias("s2y"),
+        _varies(x1).alias("x1_varies"), _varies(x2).alias("x2_varies"))

@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from noiselab.functions import from_epoch, noise_radius, truncate_int, utc_hour
+from noiselab.functions import from_epoch, noise_radius, pair_label, truncate_int, utc_hour
 from noiselab.operators.aggregates import (
     aircraft_label, frequent_values, heat_weights, level_stats, mean_by_bucket, mean_by_station,
 )
 from noiselab.operators.cleaning import aircraft_events, drop_incomplete, filter_optional, filter_range
 from noiselab.operators.joins import attach_coordinates, station_coordinates
 from noiselab.operators.ranking import loudest, number_rows, quietest
+from noiselab.operators.stats import common_slopes, group_moments
 from noiselab.schemas import (
     CHOICE_MIN_COUNT, DASHBOARD_ALTITUDE, DASHBOARD_COLUMNS, DASHBOARD_LEVEL, RANKING_MIN_COUNT,
     SHORT_WINDOW, TIMELINE_RESOLUTIONS,
@@ -179,3 +180,20 @@ def frequent_aircraft_types(events: DataFrame, start=None, end=None,
     return number_rows(counts, [F.col("events").desc(), F.col("type").asc()], "rank").select(
         "type", "events", "rank")
 
+
+def aircraft_level_model(rows: DataFrame, min_count: int = RANKING_MIN_COUNT) -> DataFrame:
+    """Aircraft types ranked by their level at equal altitude and distance.
+
+    Fits ``SEL_dB = own level + a * altitude + b * distance`` over all rows, with
+    one own level per aircraft. ``adjusted_sel_db`` is an aircraft's fitted level at the
+    mean altitude and distance of all rows. Aircraft with fewer than ``min_count``
+    rows take part in the fit but are not listed. Level and rank are null when the
+    rows leave the slopes open.
+    """
+    groups = group_moments(rows, pair_label("type", "icao_type").alias("aircraft"), "altitude", "distance", "SEL_dB")
+    fit = common_slopes(groups)
+    adjusted = F.col("my") + fit["a"] * (fit["m1"] - F.col("m1")) + fit["b"] * (fit["m2"] - F.col("m2"))
+    listed = groups.where(F.col("n") >= min_count).select(
+        "aircraft", F.col("n").alias("events"), F.col("my").alias("mean_sel_db"), adjusted.alias("adjusted_sel_db"))
+    ranked = number_rows(listed, ["adjusted_sel_db", "aircraft"], "rank")
+    return ranked.withColumn("rank", F.when(F.col("adjusted_sel_db").isNotNull(), F.col("rank")))

@@ -26,7 +26,7 @@ from noiselab.schemas import FLEET_HEADER_MARKER, SHORT_WINDOW
 log = logging.getLogger(__name__)
 
 
-def load_fleet_register(register: DataFrame) -> DataFrame:
+def load_fleet_register(register: DataFrame, keys=("sheet_row",)) -> DataFrame:
     """Typed airframe rows: normalised code and registration, numeric seats, header rows removed.
 
     Seats are the stripped text read as a decimal number when it is one
@@ -34,7 +34,7 @@ def load_fleet_register(register: DataFrame) -> DataFrame:
     Rows with a null code are kept.
     """
     typed = register.select(
-        "sheet_row",
+        *keys,
         normalize_code("icao_type").alias("icao_type"),
         "aircraft_model",
         normalize_code("registration").alias("registration"),

@@ -85,24 +85,28 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     return kept.unionByName(replacing).unionByName(new_stray)
 
 
+def slice_grid(stations: DataFrame, start, end) -> DataFrame:
+    """Every area-hour slice of ``[start, end)`` (UTC dates), from an hourly sequence per area."""
+    lo, hi = epoch_of_day(start), epoch_of_day(end)
+    return stations.select("area").distinct().select(
+        "area", F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi - 3600).cast("long"),
+                                     F.lit(3600).cast("long"))).alias("window_start")).withColumn(
+        "window_end", F.col("window_start") + 3600)
+
+
 def backfill_missing_slices(responses: DataFrame, stations: DataFrame, start=WEATHER_WINDOW[0],
                             end=WEATHER_WINDOW[1]) -> DataFrame:
     """Area-hour slices of ``[start, end)`` without a usable response, with attempts and last status.
 
-    The slice grid is generated per area from an hourly sequence, so it grows
-    with areas × hours; responses are reduced to one row per slice first.
+    The slice grid grows with areas × hours; responses are reduced to one row per slice first.
     """
-    lo, hi = epoch_of_day(start), epoch_of_day(end)
     envelopes = parse_envelopes(responses)
     per_slice = envelopes.groupBy(*WINDOW_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.col("envelope_ok").cast("int")).alias("_usable"),
         F.max_by("http_status", F.struct("fetched_at", "response_id")).alias("last_status"))
-    grid = stations.select("area").distinct().select(
-        "area", F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi - 3600).cast("long"),
-                                     F.lit(3600).cast("long"))).alias("window_start"))
-    out = grid.join(per_slice, list(WINDOW_KEY), "left")
+    out = slice_grid(stations, start, end).join(per_slice, list(WINDOW_KEY), "left")
     return out.where(F.coalesce(F.col("_usable"), F.lit(0)) == 0).select(
-        "area", "window_start", (F.col("window_start") + 3600).alias("window_end"),
+        "area", "window_start", "window_end",
         F.coalesce(F.col("attempts"), F.lit(0).cast("long")).alias("attempts"),
         F.col("last_status").cast("int").alias("last_status"))

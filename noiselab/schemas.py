@@ -81,12 +81,22 @@ STATIONS = T.StructType(
     ]
 )
 
+WORKBOOKS = T.StructType(
+    [
+        T.StructField("workbook_id", T.LongType(), True),
+        T.StructField("kind", T.StringType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 SCHEMAS = {
     "noise_events": NOISE_EVENTS,
     "feed_responses": FEED_RESPONSES,
     "fleet_register": FLEET_REGISTER,
     "weather_daily": WEATHER_DAILY,
     "stations": STATIONS,
+    "workbooks": WORKBOOKS,
 }
 
 # Default analysis windows, as UTC dates [start, end).
@@ -109,6 +119,12 @@ DASHBOARD_COLUMNS = (
     "icao_type", "operator", "type",
 )
 
+# The airport's weather station.
+AIRPORT_WEATHER_STATION = 240
+
+# Seconds between two events of one aircraft beyond which it is taken to have come back.
+OVERFLIGHT_GAP = 600
+
 # Minimum number of events for an aircraft type to be ranked or offered as a choice.
 RANKING_MIN_COUNT = 10
 CHOICE_MIN_COUNT = 20

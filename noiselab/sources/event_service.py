@@ -163,3 +163,28 @@ def fetch_event_window(spark: SparkSession, start, end, areas, labels=AIRCRAFT_L
     responses = read_event_feed(spark, start, end, areas, labels, FEED_FIELD_NAMES, slice_seconds, fetch, url)
     rows = exploded_rows(parse_envelopes(responses)).where(F.col("in_window"))
     return rows.where(F.col("label").isin(list(labels))).select(*FEED_FIELD_NAMES, "fetched_at")
+
+
+def http_answers(url: str | None, labels=AIRCRAFT_LABELS, fields=FEED_FIELD_NAMES, fetch=None, parallel: int = 32):
+    """Answer requests of :mod:`noiselab.plans.landing` from an HTTP endpoint, one call per slice in ``parallel`` tasks.
+
+    A timeout or refused connection counts as an answer with status 0, so it is landed and requested again.
+    """
+    call = fetch or http_fetch(url)
+
+    def answer(area, start, end):
+        try:
+            status, body = call(area, start, end, list(labels), list(fields))
+        except OSError as err:
+            status, body = 0, str(err)
+        return _dt.datetime.now(_dt.timezone.utc), int(status), body
+
+    def answers(requests: DataFrame) -> DataFrame:
+        got = F.udf(answer, "fetched_at timestamp, http_status int, body string").asNondeterministic()
+        # The number of tasks is also what bounds the load on the service.
+        dealt = requests.repartition(parallel, "area", "window_start")
+        called = dealt.select("area", "window_start", "window_end", "attempt",
+                              F.inline(F.array(got("area", "window_start", "window_end"))))
+        return called.select(F.xxhash64("area", "window_start", "attempt", "fetched_at").alias("response_id"),
+                             "area", "window_start", "window_end", "fetched_at", "http_status", "body")
+    return answers

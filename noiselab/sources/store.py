@@ -2,7 +2,7 @@
 
 A table lives in a folder with two parts:
 
-* ``data/<version>/`` holds one complete write (Parquet, optionally partitioned);
+* ``data/version=<version>/`` holds one complete write (Parquet, optionally partitioned);
 * ``_commits/`` is an append-only Parquet log with one row per finished write.
 
 A write goes to a fresh version folder first and is logged only after Spark
@@ -16,7 +16,6 @@ until an operator prunes them.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
 import hashlib
 import tempfile
 import uuid
@@ -64,10 +63,15 @@ def job_location(spark: SparkSession, job: str, source: str) -> str:
     return default_location(spark, job, hashlib.sha1(source.encode("utf-8")).hexdigest()[:12])
 
 
+def version_path(path: str, version: str) -> str:
+    """The folder of one version of the table at ``path``."""
+    return f"{path}/data/version={version}"
+
+
 def read_version(spark: SparkSession, path: str, version: str, schema=None) -> DataFrame:
     """Read one version of the table at ``path``."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/data/{version}")
+    return reader.parquet(version_path(path, version))
 
 
 def new_version() -> str:
@@ -86,7 +90,7 @@ def write_version(df: DataFrame, path: str, partition_by=None, version: str | No
     by = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     # Brings the rows of a partition folder together first, so its files don't grow in number with the tasks.
     rows = df.hint("rebalance", *[F.col(c) for c in by]) if by else df
-    rows.write.mode("errorifexists").partitionBy(*by).parquet(f"{path}/data/{version}")
+    rows.write.mode("errorifexists").partitionBy(*by).parquet(version_path(path, version))
     spark = df.sparkSession
     log = spark.createDataFrame([(version, tag, _dt.datetime.now(_dt.timezone.utc))],
                                 "version string, tag string, committed_at timestamp")
@@ -118,8 +122,9 @@ def read_all(spark: SparkSession, path: str, schema=None, before_tag: str | None
     if not versions:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    # Each version is its own table root (possibly partitioned), so read them one by one.
-    return functools.reduce(DataFrame.unionByName, [reader.parquet(f"{path}/data/{v}") for v in sorted(versions)])
+    # One scan over all versions, whose folders are partitions of the common data folder.
+    roots = [version_path(path, v) for v in sorted(versions)]
+    return reader.option("basePath", f"{path}/data").parquet(*roots).drop("version")
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -137,4 +142,4 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed version of the table at {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/data/{version}")
+    return reader.parquet(version_path(path, version))

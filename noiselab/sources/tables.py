@@ -56,6 +56,10 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stations")
 
 
+def workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "workbooks")
+
+
 def station_table(spark: SparkSession, rows) -> DataFrame:
     """A station table from literal rows ``(location_long, location_short, latitude, longitude, area)``."""
     return spark.createDataFrame(list(rows), SCHEMAS["stations"])

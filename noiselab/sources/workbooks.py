@@ -1,17 +1,17 @@
-"""Reading spreadsheet exports (weather sheets, fleet registers) as a Spark job.
+"""Reading spreadsheet workbooks (weather sheets, fleet registers) as a Spark job.
 
-A folder of ``.xlsx`` workbooks is read with the ``binaryFile`` source, one
-record per workbook, so files are the unit of parallelism. On the executors a
-small extractor turns the first sheet of each workbook into positional rows
-(``path, sheet_row, cells``); naming, skipping and typing the columns is then
-done with Spark expressions:
+Workbooks arrive as a table with one row per file and its bytes in ``content``,
+or as a folder of ``.xlsx`` files (:func:`workbook_files`). A file is the unit
+of parallelism: :func:`first_sheets` parses each one once on the executors and
+keeps its first sheet as an array of positional rows, or the reason why it can't
+be read. Naming, skipping and typing the columns is then done with Spark
+expressions:
 
-* :func:`read_weather_sheets` skips a preamble and takes the next row as the
-  header, binding the weather columns by name;
-* :func:`read_fleet_sheets` takes columns by position, drops the first row
-  and names them.
+* :func:`weather_rows` skips a preamble and takes the next row as the header,
+  binding the weather columns by name;
+* :func:`fleet_rows` takes columns by position, drops the first row and names them.
 
-The extractor understands the parts of the format such exports use: shared
+The parser understands the parts of the format such exports use: shared
 strings (including rich-text runs), inline strings, plain values, and cell
 references with gaps.
 """
@@ -24,17 +24,17 @@ import sys
 import zipfile
 from xml.etree import ElementTree
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noiselab.functions import parse_yyyymmdd, to_number, to_whole
 from noiselab.schemas import WEATHER_COLUMNS
 
 # The extractor runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHEET_ROWS = "path string, sheet_row bigint, cells array<string>"
+FIRST_SHEET = "rows array<struct<sheet_row: int, cells: array<string>>>, problem string"
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -80,7 +80,7 @@ def sheet_rows(content: bytes):
                     v = c.find(f"{_MAIN}v")
                     if kind == "inlineStr":
                         value = _text(c)
-                    elif v is None:
+                    elif v is None or v.text is None:
                         value = None
                     elif kind == "s":
                         value = shared[int(v.text)]
@@ -92,57 +92,74 @@ def sheet_rows(content: bytes):
                 row.clear()
 
 
-def _extract(batches):
-    for pdf in batches:
-        out = [(path, n, cells) for path, content in zip(pdf["path"], pdf["content"])
-               for n, cells in sheet_rows(bytes(content))]
-        yield pd.DataFrame(out, columns=["path", "sheet_row", "cells"])
+def _read_first_sheet(content):
+    """All rows of the first sheet, or why the content is no readable workbook."""
+    try:
+        return list(sheet_rows(bytes(content))), None
+    except Exception as err:
+        return None, f"{type(err).__name__}: {err}"
 
 
-def read_sheet_rows(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Positional rows of the first sheet of every workbook under ``path``."""
+def workbook_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The workbooks of a folder: ``path`` and ``content``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    return files.select("path", "content").mapInPandas(_extract, SHEET_ROWS)
+    return files.select("path", "content")
 
 
-def _cell(position: int) -> F.Column:
-    return F.try_element_at(F.col("cells"), F.lit(position + 1))
+def first_sheets(workbooks: DataFrame) -> DataFrame:
+    """Workbooks with ``rows`` of their first sheet in place of ``content``.
 
+    Of a workbook that can't be read, ``rows`` is null and ``problem`` says why.
+    """
+    sheet = F.udf(_read_first_sheet, FIRST_SHEET)(F.col("content"))
+    others = [c for c in workbooks.columns if c != "content"]
+    return workbooks.select(*others, F.inline(F.array(sheet)))
 
-def read_weather_sheets(spark: SparkSession, path: str, skip_rows: int = 41) -> DataFrame:
-    """Weather rows of every workbook: ``skip_rows`` preamble rows, then a header row, then data.
 
-    Columns are bound by header name (blanks around names ignored) and typed
-    as the stored weather table: ``YYYYMMDD`` and ``STN`` whole numbers, the
-    rest doubles; text that is no number becomes null.
+def _filled(row: F.Column) -> F.Column:
+    return F.exists(row["cells"], lambda cell: cell != "")
+
+
+def weather_rows(sheets: DataFrame, keys=("path",), skip_rows: int = 41) -> DataFrame:
+    """Daily weather observations: ``skip_rows`` preamble rows, then a header row, then one row per day.
+
+    Columns are found by their exact header name; a missing one is null, as are
+    empty cells and text in place of a number. ``date`` is the day number under
+    ``YYYYMMDD``; one that is no calendar day fails the job. ``sheet_row`` is the
+    1-based row number in the sheet, and rows without any value are left out.
     """
-    rows = read_sheet_rows(spark, path)
-    header_row = skip_rows + 1
-    headers = rows.where(F.col("sheet_row") == header_row).select(
-        "path", F.transform("cells", lambda h: F.trim(h)).alias("_header"))
-    data = rows.where(F.col("sheet_row") > header_row).join(headers, "path")
+    header = F.get(F.filter("rows", lambda r: r["sheet_row"] == skip_rows + 1), 0)["cells"]
+    days = F.filter("rows", lambda r: (r["sheet_row"] > skip_rows + 1) & _filled(r))
+    data = sheets.select(*keys, header.alias("_header"), F.inline(days))
 
     def by_name(name: str) -> F.Column:
-        pos = F.array_position(F.col("_header"), name)
-        return F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
+        position = F.array_position("_header", name).cast("int")
+        return F.nullif(F.when(position > 0, F.try_element_at("cells", position)), F.lit(""))
 
-    def number(name: str) -> F.Column:
-        text = F.trim(by_name(name))
-        return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    found = data.select(*keys, "sheet_row", *[by_name(c).alias(c) for c in ("YYYYMMDD", "STN", *WEATHER_COLUMNS)])
+    day = F.coalesce(to_whole("YYYYMMDD").cast("string"), F.col("YYYYMMDD"))
+    return found.withColumn("_day", day).select(
+        *keys, "sheet_row", parse_yyyymmdd("_day").alias("date"), to_whole("STN", "int").alias("STN"),
+        *[to_number(c).alias(c) for c in WEATHER_COLUMNS])
 
-    return data.select(
-        number("YYYYMMDD").cast("int").alias("YYYYMMDD"), number("STN").cast("int").alias("STN"),
-        *[number(c).alias(c) for c in WEATHER_COLUMNS])
 
+def fleet_rows(sheets: DataFrame, keys=("path",), positions=(4, 5, 6, 13),
+               names=("icao_type", "aircraft_model", "registration", "seat_capacity")) -> DataFrame:
+    """Fleet rows: columns taken by 0-based position and named, row 1 and rows without any value dropped.
 
-def read_fleet_sheets(spark: SparkSession, path: str, positions=(4, 5, 6, 13),
-                      names=("icao_type", "aircraft_model", "registration", "seat_capacity")) -> DataFrame:
-    """Fleet rows of every workbook: columns taken by 0-based position and named, the first row dropped.
-
-    Values stay text (cleaning is :func:`noiselab.plans.fleet.load_fleet_register`);
-    ``sheet_row`` is the row number within the sheet.
+    Values stay text, empty cells are null; cleaning is :func:`noiselab.plans.fleet.load_fleet_register`.
     """
-    rows = read_sheet_rows(spark, path)
-    first = rows.groupBy("path").agg(F.min("sheet_row").alias("_first"))
-    data = rows.join(first, "path").where(F.col("sheet_row") > F.col("_first"))
-    return data.select("sheet_row", *[_cell(p).alias(n) for p, n in zip(positions, names)])
+    airframes = F.filter("rows", lambda r: (r["sheet_row"] > 1) & _filled(r))
+    return sheets.select(*keys, F.inline(airframes)).select(
+        *keys, "sheet_row",
+        *[F.nullif(F.get("cells", p), F.lit("")).alias(n) for p, n in zip(positions, names)])
+
+
+def read_weather_sheets(spark: SparkSession, path: str, skip_rows: int = 41) -> DataFrame:
+    """Daily weather observations of every workbook in a folder, see :func:`weather_rows`."""
+    return weather_rows(first_sheets(workbook_files(spark, path)), skip_rows=skip_rows)
+
+
+def read_fleet_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Fleet rows of every workbook in a folder, see :func:`fleet_rows`."""
+    return fleet_rows(first_sheets(workbook_files(spark, path)))

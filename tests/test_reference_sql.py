@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_rows, duck, folder
 from noiselab import jobs
-from noiselab.plans import dashboard_sql, exploration_sql, exposure_sql, fleet_sql, quality_sql, weather_sql
+from noiselab.plans import dashboard_sql, exploration_sql, exposure_sql, fleet_sql, overflights_sql, quality_sql, weather_sql
 
 CASES = {
     **dashboard_sql.REFERENCE_SQL,
@@ -18,6 +18,7 @@ CASES = {
     **weather_sql.REFERENCE_SQL,
     **exposure_sql.REFERENCE_SQL,
     **fleet_sql.REFERENCE_SQL,
+    **overflights_sql.REFERENCE_SQL,
     **quality_sql.REFERENCE_SQL,
 }
 

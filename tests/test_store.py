@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from noiselab.sources import store
@@ -25,7 +27,7 @@ def test_unlogged_folder_is_never_read(spark, tmp_path):
     path = str(tmp_path / "t")
     store.write_version(_df(spark, [1]), path)
     # A write that stopped before it was logged leaves a data folder nobody reads.
-    _df(spark, [99]).write.parquet(f"{path}/data/99999999T999999999999-stopped")
+    _df(spark, [99]).write.parquet(store.version_path(path, "99999999T999999999999-stopped"))
     assert [r.v for r in store.read_current(spark, path).collect()] == [1]
 
 
@@ -52,6 +54,6 @@ def test_job_location_separates_inputs(spark):
 def test_files_per_partition_do_not_grow_with_tasks(spark, tmp_path):
     rows = spark.range(0, 4000, numPartitions=16).selectExpr("id", "id % 5 AS day")
     version = store.write_version(rows, str(tmp_path), "day")
-    files = list((tmp_path / "data" / version).glob("day=*/*.parquet"))
+    files = list(Path(store.version_path(str(tmp_path), version)).glob("day=*/*.parquet"))
     assert len(files) == 5
     assert store.read_current(spark, str(tmp_path)).groupBy("day").count().where("count = 800").count() == 5

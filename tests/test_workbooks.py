@@ -10,10 +10,14 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, folder
+from noiselab import jobs
 from noiselab.plans import fleet as fl
-from noiselab.sources import tables, workbooks
+from noiselab.plans import weather as wx
+from noiselab.sources import store, tables, workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -66,7 +70,9 @@ def test_weather_sheet_round_trip(spark, tmp_path):
     book.mkdir()
     write_xlsx(book / "weather.xlsx", preamble + [header] + body)
     got = workbooks.read_weather_sheets(spark, str(book)).toPandas()
-    assert_same_rows(got, weather.astype({"YYYYMMDD": "int32", "STN": "int32"}))
+    expected = wx.load_weather_sheet(tables.weather_daily(spark, folder("sf0.001"))).toPandas()
+    assert_same_rows(got.drop(columns=["path", "sheet_row"]), expected)
+    assert sorted(got.sheet_row) == list(range(43, 43 + len(weather)))
 
 
 def test_fleet_sheet_round_trip(spark, tmp_path):
@@ -80,7 +86,54 @@ def test_fleet_sheet_round_trip(spark, tmp_path):
     write_xlsx(book / "fleet.xlsx", rows)
     got = workbooks.read_fleet_sheets(spark, str(book))
     expected = register[["icao_type", "aircraft_model", "registration", "seat_capacity"]].copy()
+    expected = expected.replace("", None)
     expected.insert(0, "sheet_row", range(2, len(register) + 2))
-    assert_same_rows(got.toPandas(), expected)
+    assert_same_rows(got.drop("path").toPandas(), expected)
     cleaned = fl.load_fleet_register(got)
     assert cleaned.where("icao_type = 'AIRCRAFT ICAO CODE'").count() == 0
+
+
+HEADER = ["STN", "YYYYMMDD", "EV24", "RH", "FG"]
+AIRFRAME = [None] * 4 + [" qa11\u00a0", "Model A", " pz-1", *[None] * 6]
+
+
+def _delivered(spark, tmp_path, books):
+    """A made-up workbooks table of ``(kind, sheet rows)``; rows given as bytes are a damaged file."""
+    rows = []
+    for i, (kind, content) in enumerate(books):
+        if not isinstance(content, bytes):
+            write_xlsx(tmp_path / f"{i}.xlsx", content)
+            content = (tmp_path / f"{i}.xlsx").read_bytes()
+        rows.append((i, kind, f"{i}.xlsx", bytearray(content)))
+    root = tmp_path / "tables"
+    spark.createDataFrame(rows, tables.SCHEMAS["workbooks"]).write.parquet(f"{root}/workbooks.parquet")
+    return str(root)
+
+
+def test_import_weather_workbooks(spark, tmp_path):
+    preamble = [["made-up note"]] * 41
+    root = _delivered(spark, tmp_path, [
+        ("weather", preamble + [HEADER, [240, 20250301, 5, -1, 33], [], [240, 20250302, 5, None, "x"]]),
+        ("weather", b"PK damaged"), ("fleet", [["x"]]), ("weather", preamble)])
+    got = jobs.import_weather_workbooks(spark, root, str(tmp_path / "out"))
+    rows = got.select("workbook_id", "sheet_row", F.col("date").cast("string"), "STN", "RH", "FG", "TG").collect()
+    assert sorted(map(tuple, rows)) == [(0, 43, "2025-03-01", 240, -1.0, 33.0, None),
+                                        (0, 45, "2025-03-02", 240, None, None, None)]
+    unreadable = store.read_current(spark, str(tmp_path / "out/unreadable_weather_workbooks")).collect()
+    assert [r.workbook_id for r in unreadable] == [1]
+
+
+def test_impossible_day_number_fails_the_import(spark, tmp_path):
+    root = _delivered(spark, tmp_path, [("weather", [["note"]] * 41 + [HEADER, [240, 20250230, 5, 1, 1]])])
+    with pytest.raises(Exception, match="20250230"):
+        jobs.import_weather_workbooks(spark, root, str(tmp_path / "out"))
+
+
+def test_import_fleet_workbooks(spark, tmp_path):
+    header = [None] * 4 + ["Aircraft ICAO Code", "Model", "Registration", *[None] * 6, "Seats"]
+    root = _delivered(spark, tmp_path, [
+        ("fleet", [header, AIRFRAME + [" 189 "], header, AIRFRAME + [180], ["only an operator"], []]),
+        ("fleet", b"")])
+    got = jobs.import_fleet_workbooks(spark, root, str(tmp_path / "out")).orderBy("sheet_row").collect()
+    assert [tuple(r) for r in got] == [(0, 2, "QA11", "Model A", "PZ-1", 189.0), (0, 4, "QA11", "Model A", "PZ-1", 180.0),
+                                       (0, 5, None, None, None, None)]
