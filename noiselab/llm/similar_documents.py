@@ -13,7 +13,9 @@ Pairs keep passages that thousands of documents share from making them all
 candidates. Where an index entry has many documents, each is first compared with
 one leader. Only entries whose documents are still in different components are
 then compared pair by pair, so a large group of near copies costs a comparison
-per copy, not per pair, and no link between different groups is missed.
+per copy, not per pair, and no link between different groups is missed. Before
+texts are compared pair by pair, short bitmaps of the sets rule out pairs that
+differ in more shingles than similar sets can.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from noiselab.llm.words import mixed, split_words, window_hashes
 WORDS = 3
 COUNTERS = 1 << 24
 CHUNK = 1 << 16
+BITMAP_BITS = 512
 SIMILAR = "100 * shared >= 90 * (n_a + n_b - shared)"
 
 
@@ -58,13 +61,26 @@ def _each_set(batches):
             yield part.column("doc_id"), shingle_sets(part.column("text"))
 
 
+def parity_bitmaps(sets: list[np.ndarray]) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls to each of ``BITMAP_BITS`` places, as 64-bit numbers.
+
+    Two sets' bitmaps differ in at most as many places as the sets differ in shingles.
+    """
+    odd = np.zeros((len(sets), BITMAP_BITS), np.uint8)
+    for row, s in zip(odd, sets):
+        row[:] = np.bincount((mixed(s) % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) & 1
+    numbers = np.packbits(odd, axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (BITMAP_BITS // 64), numbers.ravel())
+
+
 def _summaries(batches):
     for ids, sets in _each_set(batches):
         yield pa.RecordBatch.from_arrays([
             ids, pa.array([len(s) for s in sets], pa.int64()),
             pa.array(np.array([np.bitwise_xor.reduce(s) if len(s) else 0 for s in sets], np.uint64).view(np.int64)),
             pa.array(np.array([np.add.reduce(mixed(s)) if len(s) else 0 for s in sets], np.uint64).view(np.int64)),
-        ], names=["doc_id", "n_shingles", "set_a", "set_b"])
+            parity_bitmaps(sets),
+        ], names=["doc_id", "n_shingles", "set_a", "set_b", "bitmap"])
 
 
 def shingle_levels(docs: DataFrame) -> tuple[bytes, int]:
@@ -137,6 +153,10 @@ def _entries(docs: DataFrame, levels: bytes, frequent: int) -> DataFrame:
 #: indexed too; two of them that meet only at pairs share no rare one, so they share at most what is left.
 POSSIBLE = "a.set_a != b.set_a AND 19 * least(a.n - a.rare, b.n - b.rare) >= 9 * (a.n + b.n)"
 
+#: So similar sets differ in at most 1/19 of their total size.
+NEAR = "19 * ({}) <= a.n + b.n".format(
+    " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_BITS // 64)))
+
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose whole texts are similar."""
@@ -170,8 +190,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     sets = staging.written(docs.mapInArrow(
-        _summaries, "doc_id long, n_shingles long, set_a long, set_b long").withColumn("salt", salt("doc_id")), "shingle-sets")
-    links = staging.written(_links(docs), "similar")
+        _summaries, "doc_id long, n_shingles long, set_a long, set_b long, bitmap array<long>").withColumn("salt", salt("doc_id")), "shingle-sets")
+    links = staging.written(_links(docs, sets), "similar")
     found = components(links).withColumnRenamed("id", "first_id")
     same = ["n_shingles", "set_a", "set_b"]
     groups = salted_groups(sets.where("n_shingles > 0"), same,
@@ -188,7 +208,7 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     return docs.alias("d").join(dropped.alias("c"), F.expr("d.doc_id = c.doc_id"), "left_anti")
 
 
-def _links(docs: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that join all similar documents with different shingle sets, one document standing for equal sets."""
     entries = staging.written(_entries(docs, *shingle_levels(docs)), "index-entries")
     leaders = staging.written(entries.groupBy("entry").agg(
@@ -205,9 +225,11 @@ def _links(docs: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "doc_id"))
     placed = staging.written(placed, "index-members")
     split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_members = staging.written(placed.join(split.select("entry"), "entry", "left_semi"), "open-members")
+    bitmaps = sets.select("doc_id", "set_a", "bitmap").dropDuplicates(["doc_id", "set_a"])
+    open_members = staging.written(placed.join(split.select("entry"), "entry", "left_semi").join(
+        bitmaps, ["doc_id", "set_a"]), "open-members")
     rest = open_members.alias("a").join(open_members.alias("b"), "entry").where(
-        f"a.component < b.component AND {POSSIBLE}").select(
+        f"a.component < b.component AND {POSSIBLE} AND {NEAR}").select(
         F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
     tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return linked.unionByName(verified(staging.written(rest.join(tried, ["a", "b"], "left_anti"), "other-pairs"), docs))

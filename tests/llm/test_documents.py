@@ -193,3 +193,13 @@ def test_quality_of_held_out_text(spark, texts):
     assert all(0 <= r.score <= 1 for r in found)
     judged = [r for r in found if r.label is not None]
     assert sum((r.score >= 0.7) == r.label for r in judged) >= 0.95 * len(judged)
+
+
+def test_bitmaps_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 3000, n).astype(np.uint64)) for n in (0, 1, 9, 200, 210, 2500)]
+    bitmaps = [np.array(b, np.int64) for b in similar_documents.parity_bitmaps(sets).to_pylist()]
+    for x, a in zip(sets, bitmaps):
+        for y, b in zip(sets, bitmaps):
+            assert np.unpackbits((a ^ b).view(np.uint8)).sum() <= len(np.setxor1d(x, y))
+    assert len(similar_documents.parity_bitmaps([])) == 0
