@@ -32,8 +32,8 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return similar_documents.drop_similar(docs)
+    """Of each group of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    return similar_documents.drop_similar(docs, words=5, similarity=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

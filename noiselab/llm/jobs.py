@@ -79,7 +79,7 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return similar_documents.similar_groups(_table(spark, root, "documents"))
+    return similar_documents.similar_groups(_table(spark, root, "documents"), words=3, similarity=0.9)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from noiselab.llm import exact_copies, id_coder, language, mixing, packing, quality, similar_documents, substrings, token_files
 from noiselab.llm.jobs import rotating_schedules
 
@@ -64,35 +65,45 @@ def test_exact_copies(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {max(g) for g in groups.values()}
 
 
-def test_similar_documents(docs, texts):
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_similar_documents(docs, texts, size, percent):
     sets = {}
     for i, t in texts.items():
         words = WORD.findall(_fold(t))
-        sets[i] = {tuple(words[j:j + 3]) for j in range(max(1, len(words) - 2))} if words else set()
+        sets[i] = {tuple(words[j:j + size]) for j in range(max(1, len(words) - size + 1))} if words else set()
     component = {i: i for i in texts}
     links = [(a, b) for a, b in itertools.combinations(texts, 2)
-             if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in texts:
         for a, b in links:
             component[a] = component[b] = min(component[a], component[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.similar_groups(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.similar_groups(docs, size, percent / 100).collect()}
     assert found == {i: (len(sets[i]), component[i]) for i in texts}
-    assert {r.doc_id for r in similar_documents.drop_similar(docs).collect()} == {i for i in texts if component[i] == i}
+    assert {r.doc_id for r in similar_documents.drop_similar(docs, size, percent / 100).collect()} == {i for i in texts if component[i] == i}
 
 
-def test_index_keeps_every_similar_pair():
+def test_near_copies_with_appended_text_leave_the_training_data(spark):
+    """Made-up texts: a document and its copies with 12%, 20% and 40% more words."""
+    words = [f"w{i}" for i in range(504)]
+    docs = spark.createDataFrame([(i, " ".join(words + [f"x{i}-{j}" for j in range(more)])) for i, more in enumerate((0, 60, 100, 200))],
+                                 "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()} == {0, 3}
+
+
+@pytest.mark.parametrize("part, whole", [(9, 10), (4, 5), (17, 20)])
+def test_index_keeps_every_similar_pair(part, whole):
     """Whatever shingles count as frequent, two similar sets share an index entry."""
-    rnd = np.random.default_rng(3)
+    rnd, rule = np.random.default_rng(3), similar_documents.Rule(5, part, whole)
     for frequent in (1, 60, 128, 200, 256):
         levels = rnd.integers(0, 256, similar_documents.COUNTERS, dtype=np.uint8)
         for _ in range(150):
-            n = int(rnd.integers(9, 400))
+            n = int(rnd.integers(part // (whole - part), 400))
             a = np.unique(rnd.integers(0, 2**63, n, dtype=np.uint64))
-            gone = int(rnd.integers(0, n // 19 + 1))
+            gone = int(rnd.integers(0, n * (whole - part) // (whole + part) + 1))
             b = np.unique(np.append(rnd.permutation(a)[gone:], rnd.integers(0, 2**63, gone, dtype=np.uint64)))
             shared = len(np.intersect1d(a, b))
-            if 10 * shared >= 9 * (len(a) + len(b) - shared):
-                entries = [set(similar_documents.index_entries(s, levels, frequent)[0].tolist()) for s in (a, b)]
+            if whole * shared >= part * (len(a) + len(b) - shared):
+                entries = [set(similar_documents.index_entries(s, levels, frequent, rule)[0].tolist()) for s in (a, b)]
                 assert entries[0] & entries[1]
 
 
