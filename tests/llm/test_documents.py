@@ -139,6 +139,23 @@ def test_packing(docs, texts):
     assert packing.pack(docs.limit(0), definition, 1).count() == 0
 
 
+def test_packing_keeps_training_order(spark, tmp_path):
+    """A made-up mixture in several files, the later ones larger, and the same rows sorted and joined."""
+    path, n = str(tmp_path / "mixture"), 0
+    for part, size in enumerate((3, 40, 10, 400, 90)):
+        rows = spark.createDataFrame([(i, f"text {i} " * (1 + part)) for i in range(n, n + size)], "doc_id long, text string")
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{part}"))
+        (written,) = (tmp_path / f"{part}").glob("part-*.parquet")
+        (tmp_path / "mixture").mkdir(exist_ok=True)
+        (tmp_path / "mixture" / f"part-{part + 99_997:05d}.parquet").write_bytes(written.read_bytes())
+        n += size
+    stored = spark.read.parquet(path)
+    joined = stored.join(stored.select("doc_id"), "doc_id")
+    for docs, order in ((stored, 1), (stored.orderBy("doc_id"), 1), (stored.orderBy(-stored["doc_id"]), -1), (joined.orderBy("doc_id"), 1)):
+        pieces = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").collect()
+        assert [r.doc_id for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset))] == list(range(n))[::order]
+
+
 def test_token_files(spark, docs, texts, tmp_path):
     definition = _tokenizer("byte_bpe_50k.json")
     tokenizer, path, start = Tokenizer.from_str(definition), str(tmp_path / "ids"), 0
