@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 16
-PATH_PARTS = 3
 
 
 def active_intervals(changes: DataFrame) -> DataFrame:
@@ -36,9 +35,8 @@ def url_entries(url: Column) -> Column:
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    folders = F.slice(F.filter(F.split(F.lower(F.regexp_extract(url, parts, 2)), "/"), lambda p: p != ""), 1, PATH_PARTS)
-    paths = F.transform(F.filter(F.sequence(F.lit(1), F.lit(PATH_PARTS)), lambda i: i <= F.size(folders)),
-                        lambda i: F.concat_ws("/", host, F.slice(folders, F.lit(1), i)))
+    folders = F.filter(F.split(F.lower(F.regexp_extract(url, parts, 2)), "/"), lambda p: p != "")
+    paths = F.aggregate(folders, F.array(host), lambda found, p: F.concat(found, F.array(F.concat_ws("/", F.element_at(found, -1), p))))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
 

@@ -12,10 +12,11 @@ def test_captures_are_judged_by_entries_active_when_fetched(spark):
     changes = spark.createDataFrame([
         ("bad.example", day[2], True), ("bad.example", day[5], False), ("bad.example", day[7], True),
         ("bad.example", day[7], True), ("ok.example/ads", day[0], True), (None, day[0], True), ("x.example", None, True),
-        ("both.example", day[1], True), ("both.example", day[1], False)], "entry string, changed_at timestamp, listed boolean")
+        ("both.example", day[1], True), ("both.example", day[1], False), ("deep.example/a/b/c/d/e", day[0], True)], "entry string, changed_at timestamp, listed boolean")
     cases = [("http://www.BAD.example/a", 1, None), ("http://www.bad.example/a", 2, "bad.example"), ("//bad.example:80?q", 4, "bad.example"),
              ("http://bad.example", 5, None), ("http://bad.example", 8, "bad.example"), ("http://notbad.example", 3, None),
              ("https://u@ok.example/ads/1?x#y", 3, "ok.example/ads"), ("https://ok.example/adsense", 3, None),
+             ("http://deep.example/a/b//c/d/e/f/g?h", 3, "deep.example/a/b/c/d/e"), ("http://deep.example/a/b/c/d", 3, None),
              ("http://both.example", 3, None), (None, 3, None), ("", 3, None), ("no url", 3, None)]
     rows = [(i, url, day[d], "extra") for i, (url, d, _) in enumerate(cases)] + [(99, "http://bad.example", None, "extra")]
     captures = spark.createDataFrame(rows + rows[:2], "page_id long, url string, fetched_at timestamp, entry string")
