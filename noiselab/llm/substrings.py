@@ -1,18 +1,20 @@
-"""Removing passages that occur elsewhere, by parsing documents relative to all others.
+"""Removing passages that occur elsewhere, by counting windows of words.
 
-Relative Lempel-Ziv parsing cuts a document into factors, each the longest run
-that also stands in a reference. Here the reference is the whole corpus, indexed
-in small blocks so that a document only meets the blocks it can share:
+A passage recurs if a window of words, 35 by default, stands in more than one
+place of the corpus. Windows are counted in small blocks, so that a document only
+meets the blocks it can share:
 
 * In every window of words, the eight-word group with the smallest hash is its
   anchor. Windows with one anchor form a block. Equal passages have equal anchors,
   so blocks are indexed by them, and a block whose anchor stands nowhere else
   holds no repeated window.
-* A block that recurs as a whole lies inside a factor: all its windows are repeated.
-* Other blocks with a recurring anchor lie at a factor's boundary, where the copy
-  begins, ends or was edited. Their windows are looked up one by one.
+* All windows of a block that recurs as a whole are repeated.
+* Other blocks with a recurring anchor lie where a copy begins, ends or was
+  edited. Their windows are looked up one by one.
 
-Runs of repeated windows make up the factors, and the words they cover are removed.
+The words that repeated windows cover are removed. This is not a relative
+Lempel-Ziv parse, which extends greedy factors along a reference: what to remove
+depends only on which windows recur, and counts tell that without comparing texts.
 """
 
 from __future__ import annotations
