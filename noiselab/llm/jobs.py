@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from noiselab.llm import (exact_copies, language, mixing, neighbours, packing, quality, similar_documents, staging,
-                          substrings, token_files)
+from noiselab.llm import (archives, exact_copies, groups, infilling, language, mixing, neighbours, packing, quality,
+                          similar_documents, staging, substrings, token_files, vector_codes)
 
 PACKING_END_ID = 1
 FILE_END_ID = 0
@@ -113,3 +113,30 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     voters = quality.fit(docs.where("NOT held_out"), labels.where(_fold(F.col("doc_id"), 4) != 2))
     return docs.select("doc_id", "held_out", quality.score(F.col("text"), voters).alias("score")).withColumn(
         "predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Half of all documents rearranged for learning to fill in their middle, with digests of both forms of the text."""
+    cut = infilling.fill_in_middle(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives, equal ones once, and list what the archives hold."""
+    path = staging.new_folder(spark, "archives")
+    archives.write_pages(_table(spark, root, "pages"), path)
+    return archives.read_records(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every vector in 16 bytes, its error, and the error of all vectors with its label."""
+    coded, codebooks = vector_codes.compress(_table(spark, root, "embeddings"))
+    rows = staging.written(coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error").withColumns({
+        "unlabelled": F.col("label").isNull(), "label": F.coalesce("label", F.lit(0)), "salt": groups.salt("vec_id")}), "vector-codes")
+    label = ["unlabelled", "label"]
+    errors = groups.salted_groups(rows, label, {"label_error": F.sum("error")}, {"label_error": F.sum("label_error")})
+    return groups.attach(rows, errors, label).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
