@@ -27,8 +27,7 @@ OPENING = f"{VERSION}\r\n"
 CHUNK_BYTES = 1 << 20
 SHORTEST_REVISITED = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-CHUNKS = ("record_id string, chunk long, record_type string, refers_to string, target_uri string, "
-          "payload_bytes long, payload_digest string, payload binary")
+RECORD = ["record_id", "record_type", "refers_to", "target_uri", "payload_bytes", "payload_digest"]
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:
@@ -107,31 +106,32 @@ def write_pages(pages: DataFrame, path: str, compression: str = "gzip") -> None:
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """The records in a folder of archives, a row for each chunk; fails if a record is cut short.
 
-    ``payload_bytes`` and ``payload_digest`` are what the record says of its
-    whole payload; ``payload`` is the chunk's own part of it.
+    ``chunk`` counts a record's chunks from 0 and is null for records in one
+    piece. ``payload_bytes`` and ``payload_digest`` are what the record says of
+    its whole payload; ``payload`` is the chunk's own part of it.
     """
-    record = F.col("value")
-    head = F.substring_index(record, "\r\n\r\n", 1)
+    def fields(lines: Column) -> Column:
+        return F.str_to_map(lines, F.lit("\r\n"), F.lit(": "))
 
-    def field(name: str, value: str = r"([^\r\n]*)", text: Column = head) -> Column:
-        found = F.regexp_extract(text, rf"(?:^|\n){name}: {value}", 1)
+    def urn(name: str) -> Column:
+        found = F.regexp_extract(F.col("fields")[name], "<urn:page:(.*)>", 1)
         return F.when(found != "", found)
 
-    length = field("Content-Length").cast("int")
-    block = F.substring(record.cast("binary"), F.octet_length(head) + F.lit(5), length)
-    rows = spark.read.option("lineSep", OPENING).text(path).where("value != ''").select(
-        field("WARC-Type").alias("record_type"), field("WARC-Record-ID", "<urn:page:(.*?)>").alias("own_id"),
-        field("WARC-Segment-Origin-ID", "<urn:page:(.*?)>").alias("origin"), field("WARC-Segment-Number").cast("long").alias("number"),
-        field("WARC-Refers-To", "<urn:page:(.*?)>").alias("refers_to"), field("WARC-Target-URI").alias("target_uri"),
-        field("WARC-Payload-Digest", "sha256:(.*)").alias("payload_digest"),
-        F.when(F.octet_length(block) == length, block).otherwise(
-            F.raise_error(F.concat(F.lit("record cut short: "), head)).cast("binary")).alias("block"))
-    http = F.when(F.col("record_type") != "continuation", F.substring_index(F.col("block").cast("string"), "\r\n\r\n", 1))
-    return rows.withColumn("http", http).select(
-        F.when(F.col("http").isNull(), F.col("origin")).otherwise(F.col("own_id")).alias("record_id"), (F.coalesce("number", F.lit(1)) - 1).alias("chunk"), "record_type",
-        "refers_to", "target_uri", field("Content-Length", text=F.col("http")).cast("long").alias("payload_bytes"), "payload_digest",
-        F.when(F.col("http").isNull(), F.col("block")).otherwise(
-            F.expr("substring(block, octet_length(http) + 5)")).alias("payload"))
+    records = spark.read.option("lineSep", OPENING).text(path).where("value != ''").withColumn(
+        "head", F.substring_index("value", "\r\n\r\n", 1)).withColumn("fields", fields(F.col("head")))
+    length = F.col("fields")["Content-Length"].cast("int")
+    block = F.substring(F.col("value").cast("binary"), F.octet_length("head") + 5, length)
+    first = F.col("fields")["WARC-Type"] != "continuation"
+    rows = records.withColumn("block", block).withColumn("block", F.when(F.octet_length("block") == length, F.col("block")).otherwise(
+        F.raise_error(F.concat(F.lit("record cut short: "), "head")).cast("binary"))).withColumn(
+        "http", F.when(first, F.substring_index(F.col("block").cast("string"), "\r\n\r\n", 1)))
+    return rows.select(
+        F.when(first, urn("WARC-Record-ID")).otherwise(urn("WARC-Segment-Origin-ID")).alias("record_id"),
+        (F.col("fields")["WARC-Segment-Number"].cast("long") - 1).alias("chunk"), F.col("fields")["WARC-Type"].alias("record_type"),
+        urn("WARC-Refers-To").alias("refers_to"), F.col("fields")["WARC-Target-URI"].alias("target_uri"),
+        fields(F.substring_index("http", "\r\n\r\n", 1))["Content-Length"].cast("long").alias("payload_bytes"),
+        F.substring_index(F.col("fields")["WARC-Payload-Digest"], ":", -1).alias("payload_digest"),
+        F.when(first, F.expr("substring(block, octet_length(http) + 5)")).otherwise(F.col("block")).alias("payload"))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -139,48 +139,46 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``record_id``, ``record_type``, ``refers_to``, ``target_uri``,
     ``payload_bytes`` and ``payload_digest`` (SHA-256 in lower-case hex). Both
-    are computed from what the archives hold, chunk by chunk; for revisits, which
-    hold no payload, they are the recorded ones. Fails if a payload differs from
-    its recorded digest or lacks a chunk.
+    are checked against what the archives hold, chunk by chunk; revisits hold no
+    payload. Fails if a payload differs from its recorded digest or lacks a chunk.
     """
     chunks = read_chunks(spark, path)
-    columns = ["record_id", "record_type", "refers_to", "target_uri", "payload_bytes", "payload_digest"]
-    whole = F.octet_length("payload") == F.col("payload_bytes")
-    own_digest = F.sha2("payload", 256)
-    single = chunks.where((F.col("record_type") == "revisit") | ((F.col("chunk") == 0) & whole)).select(*columns[:5], F.when(
-        (F.col("record_type") == "revisit") | (own_digest == F.col("payload_digest")), F.col("payload_digest")).otherwise(
-        F.raise_error(F.concat(F.lit("payload differs from its digest: "), "record_id")).cast("string")).alias("payload_digest"))
-    parts = chunks.where((F.col("record_type") != "revisit") & ((F.col("chunk") > 0) | ~whole))
+    held = (F.col("record_type") == "revisit") | (
+        (F.octet_length("payload") == F.col("payload_bytes")) & (F.sha2("payload", 256) == F.col("payload_digest")))
+    whole = chunks.where("chunk IS NULL").withColumn("payload_digest", F.when(held, F.col("payload_digest")).otherwise(
+        F.raise_error(F.concat(F.lit("payload differs from its digest: "), "record_id")).cast("string"))).select(*RECORD)
     same = ["record_id", "payload_digest", "target_uri"]
-    joined = parts.repartition(*same).sortWithinPartitions(*same, "chunk").mapInArrow(
-        _digested, ", ".join(c for c in CHUNKS.split(", ") if c.split()[0] in columns))
-    return single.unionByName(joined)
+    joined = chunks.where("chunk IS NOT NULL").repartition(*same).sortWithinPartitions(*same, "chunk").mapInArrow(
+        _digested, ", ".join(f"{name} {'long' if name == 'payload_bytes' else 'string'}" for name in RECORD))
+    return whole.unionByName(joined)
 
 
 def _digested(batches):
     """One row per record from its chunks in order; a record stored twice has each chunk twice and gives two rows."""
+    types = [pa.int64() if c == "payload_bytes" else pa.string() for c in RECORD]
     record, size, digest, copies, following = None, 0, hashlib.sha256(), 0, 0
 
-    def finished():
-        if record["payload_bytes"] != size or record["payload_digest"] != digest.hexdigest():
+    def finished() -> list[dict]:
+        if record and (record["payload_bytes"] != size or record["payload_digest"] != digest.hexdigest()):
             raise ValueError(f"the payload of record {record['record_id']} differs from its digest or lacks a chunk")
         return [record] * copies
 
-    columns = ["record_id", "record_type", "refers_to", "target_uri", "payload_bytes", "payload_digest"]
-    types = [pa.int64() if c == "payload_bytes" else pa.string() for c in columns]
+    def result(records: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[c] for r in records], t) for c, t in zip(RECORD, types)], names=RECORD)
+
     for batch in batches:
         done = []
         for i in range(batch.num_rows):
-            row = {c: batch.column(c)[i].as_py() for c in (*columns, "chunk")}
-            if row["chunk"] == 0 and (following != 1 or [record[c] for c in columns] != [row[c] for c in columns]):
-                done += finished() if record else []
-                record, size, digest, copies, following = row, 0, hashlib.sha256(), 0, 0
-            copies += row["chunk"] == 0
-            if row["chunk"] == following:
+            chunk = batch.column("chunk")[i].as_py()
+            if chunk == 0:
+                row = {c: batch.column(c)[i].as_py() for c in RECORD}
+                if row != record or following != 1:
+                    done += finished()
+                    record, size, digest, copies, following = row, 0, hashlib.sha256(), 0, 0
+                copies += 1
+            if chunk == following:
                 payload = batch.column("payload")[i].as_buffer()
                 digest.update(payload)
                 size, following = size + payload.size, following + 1
-        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in done], t) for c, t in zip(columns, types)], names=columns)
-    if record:
-        last = finished()
-        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in last], t) for c, t in zip(columns, types)], names=columns)
+        yield result(done)
+    yield result(finished())
