@@ -33,7 +33,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     """Which documents have equal texts, ignoring the case of A-Z, and which of them stays.
 
     Returns a row for every row whose text occurs twice or more: ``doc_id``,
-    ``keep_id`` (the group's largest id) and ``group_size`` (its rows). Null
+    ``keep_id`` (the group's largest id), ``group_size`` (its rows) and
+    ``text_hash``. Null
     texts equal empty ones. A null id is smaller than others; rows that repeat
     an id count singly in ``group_size`` and share its fate. Other columns are
     ignored.
@@ -53,10 +54,24 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         staging.written(hashed, "text-hashes"), ["text_hash"],
         {"group_size": F.count(F.lit(1)), "keep_id": F.max("doc_id")},
         {"group_size": F.sum("group_size"), "keep_id": F.max("keep_id")},
-    ).select("doc_id", "keep_id", "group_size")
+    ).select("doc_id", "keep_id", "group_size", "text_hash")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text another row with a larger id repeats."""
-    dropped = copy_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return docs.alias("d").join(dropped.select("doc_id").alias("c"), F.expr(SAME_ID), "left_anti")
+    """The documents without those whose text another row repeats, keeping the row with the largest id.
+
+    Of rows with the same id and text one stays, whichever comes first. Rows that
+    share an id but not the text are judged each by its own text.
+    """
+    groups = staging.written(copy_groups(docs), "copies")
+    # The prefix test is true for equal hashes only. Unlike an equality it is no join key, so only rows with a matching id are hashed.
+    same = F.expr(SAME_ID) & F.startswith(F.sha2(folded(F.col("d.text")), 256), F.col("c.text_hash"))
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id", "text_hash")
+    repeated = staging.written(groups.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("doc_id", "text_hash").agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-rows")
+    kept = docs.alias("d").join(dropped.alias("c"), same, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    one_each = docs.alias("d").join(repeated.alias("c"), same).select(
+        F.struct("d.*").alias("row"), "c.doc_id", "c.text_hash").dropDuplicates(["doc_id", "text_hash"])
+    return kept.alias("d").join(repeated.alias("c"), same, "left_anti").unionByName(one_each.select("row.*"))

@@ -43,7 +43,7 @@ def schedule_pieces(schedules: DataFrame) -> DataFrame:
 
 def time_at(pieces: Column, area: Column) -> Column:
     """When the area under a schedule reaches ``area``."""
-    piece = F.element_at(F.filter(pieces, lambda p: p["before"] <= area), -1)
+    piece = F.try_element_at(F.filter(pieces, lambda p: p["before"] <= area), F.lit(-1))
     rest = area - piece["before"]
     speed = piece["weight"] + F.sqrt(F.greatest(F.pow(piece["weight"], 2) + 2 * piece["slope"] * rest, F.lit(0.0)))
     return F.least(F.lit(1.0), piece["time"] + F.when(speed > 0, 2 * rest / speed).otherwise(0.0))
@@ -62,7 +62,7 @@ def source_targets(sources: DataFrame, share: float, repeats: float) -> DataFram
         "left": F.sum("source_size").over(everywhere) * share - F.sum(cap).over(by_ratio) + cap,
         "weights": F.sum("weight").over(everywhere) - F.sum("weight").over(by_ratio) + F.col("weight"),
     }).withColumn("level", F.col("left") / F.col("weights"))
-    open_level = F.when(F.col("level") < F.col("ratio"), F.struct("ratio", "source", "level"))
+    open_level = F.when(F.col("level") < F.col("ratio"), F.struct("ratio", F.col("source").isNull(), "source", "level"))
     level = F.min(open_level).over(everywhere)["level"]
     return filled.withColumn("common", level).withColumn(
         "target", F.when(F.col("common").isNull(), cap).otherwise(F.least(cap, F.col("common") * F.col("weight")))
@@ -78,7 +78,7 @@ def mix(docs: DataFrame, schedules: DataFrame, share: float = 1.5, repeats: int
     document, repeats counted) and ``passes``, an array with the ``position``
     (0 to 1) and the ``words`` taken of each pass over the document. A source's
     last document is cut where the target is met. Null is a source of its own,
-    sources without a schedule are not taken, and empty documents have no pass.
+    sources without words have a target of 0, sources without a schedule are not taken, and empty documents have no pass.
     Rows that repeat a document are taken like others.
     """
     first = F.get(F.col("mix.passes"), F.lit(0))["position"]
@@ -104,7 +104,7 @@ def _planned(docs: DataFrame, schedules: DataFrame, share: float, repeats: int)
     def one_pass(n):
         at = F.col("plan_start") + n * F.col("plan_source_size")
         return F.struct(
-            time_at(F.col("plan_pieces"), at / wanted * F.col("plan_weight")).alias("position"),
+            time_at(F.col("plan_pieces"), F.try_divide(at, wanted) * F.col("plan_weight")).alias("position"),
             F.greatest(F.lit(0), F.least(size, wanted - at)).cast("long").alias("words"))
 
     passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), one_pass), lambda p: p["words"] > 0)
