@@ -349,13 +349,36 @@ def ingest_event_store(spark: SparkSession, root: str, out: str | None = None) -
 def merge_refetched_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the landed responses into the stored events, replacing re-fetched windows; returns the merge.
 
-    The merged store is written to ``<out>/events`` as a new version, partitioned by ``event_date``.
+    The stored events are laid out by day in ``<out>/events``; then only the days of re-fetched windows are written anew.
     """
     out = out or store.job_location(spark, "merge_refetched_windows", root)
-    merged = ing.merge_refetched_windows(tables.noise_events(spark, root), tables.feed_responses(spark, root),
-                                         tables.stations(spark, root))
-    version = store.write_version(merged.withColumn("event_date", utc_date("time")), f"{out}/events", "event_date")
-    return store.read_version(spark, f"{out}/events", version).select(*merged.columns)
+    path = _day_store(spark, root, out)
+    ing.merge_into_store(path, tables.feed_responses(spark, root), tables.stations(spark, root))
+    return store.read_current(spark, path, partition_by="event_date").select(*NOISE_EVENTS.names)
+
+
+def _day_store(spark: SparkSession, root: str, out: str) -> str:
+    """Write the stored events to ``<out>/events``, partitioned by day."""
+    events = tables.noise_events(spark, root).withColumn("event_date", utc_date("time"))
+    store.write_version(events, f"{out}/events", "event_date")
+    return f"{out}/events"
+
+
+def daily_noise_corrections(spark: SparkSession, root: str, out: str | None = None,
+                            view: str = "corrected_daily_noise") -> DataFrame:
+    """Merge the landed responses into the stored events and list the station-days whose noise this changes.
+
+    Writes the merged store to ``<out>/events`` and its daily noise to
+    ``<out>/daily_noise``, which the catalog's view ``view`` shows.
+    """
+    out = out or store.job_location(spark, "daily_noise_corrections", root)
+    path = _day_store(spark, root, out)
+    before, after = ing.merge_into_store(path, tables.feed_responses(spark, root), tables.stations(spark, root))
+    merged = store.read_current(spark, path, partition_by="event_date")
+    store.write_version(wx.station_daily_noise(
+        merged.where("time IS NOT NULL AND location_long IS NOT NULL"), None, None), f"{out}/daily_noise")
+    store.publish_view(spark, f"{out}/daily_noise", view)
+    return ing.noise_changes(before, after)
 
 
 def land_event_window(spark: SparkSession, root: str, url: str, start=WEATHER_WINDOW[0], end=WEATHER_WINDOW[1],
@@ -466,18 +489,21 @@ def streaming_noise_timeline(spark: SparkSession, root: str, out: str | None = N
                              max_files_per_trigger: int | None = None, watermark: str | None = None) -> DataFrame:
     """15-minute mean level per station kept current from the event stream, late rows included."""
     base = _stream_base(spark, "streaming_noise_timeline", root, out)
-    stream.publish_snapshots(stream.timeline_state(_events(spark, root, max_files_per_trigger), 15, watermark),
-                             f"{base}/table", f"{base}/checkpoint")
-    return store.read_current(spark, f"{base}/table")
+    stream.upsert_changes(stream.timeline_state(_events(spark, root, max_files_per_trigger), 15, watermark),
+                          ["location_long", "bucket_start"], utc_date(F.unix_seconds("bucket_start")),
+                          f"{base}/table", f"{base}/checkpoint")
+    return stream.read_upserted(spark, f"{base}/table",
+                                "location_long string, bucket_start timestamp, mean_sel_db double, events bigint")
 
 
 def streaming_daily_station_noise(spark: SparkSession, root: str, out: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily mean level per station kept current from the event stream."""
     base = _stream_base(spark, "streaming_daily_station_noise", root, out)
-    stream.publish_snapshots(stream.daily_station_state(_events(spark, root, max_files_per_trigger)),
-                             f"{base}/table", f"{base}/checkpoint")
-    return store.read_current(spark, f"{base}/table")
+    stream.upsert_changes(stream.daily_station_state(_events(spark, root, max_files_per_trigger)),
+                          ["date", "station"], F.col("date"), f"{base}/table", f"{base}/checkpoint")
+    return stream.read_upserted(spark, f"{base}/table",
+                                "date date, station string, sel_db double, events bigint, measured bigint")
 
 
 def streaming_aircraft_ranking(spark: SparkSession, root: str, out: str | None = None, min_count: int = 10,
@@ -503,12 +529,9 @@ def streaming_distinct_events(spark: SparkSession, root: str, out: str | None =
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct event once, at its first landing, from the event stream; returns the written table."""
     base = _stream_base(spark, "streaming_distinct_events", root, out)
-    stream.run_first_landings(_events(spark, root, max_files_per_trigger), f"{base}/distinct_events",
-                              f"{base}/checkpoint")
-    emitted = stream.read_first_landings(spark, f"{base}/distinct_events")
-    if emitted is None:
-        return spark.createDataFrame([], NOISE_EVENTS)
-    return emitted
+    stream.append_to_table(stream.first_landings(_events(spark, root, max_files_per_trigger)),
+                           f"{base}/distinct_events", f"{base}/checkpoint")
+    return spark.read.schema(NOISE_EVENTS).parquet(f"{base}/distinct_events")
 
 
 def streaming_ingest_feed(spark: SparkSession, root: str, out: str | None = None,

@@ -19,10 +19,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _U53 = float(1 << 53)
+_DRAWS = 1 << 21
 
 
 def cores(spark) -> int:
@@ -108,7 +112,7 @@ def two_regressor_fit(df: DataFrame, x1: str, x2: str, y: str) -> Column:
         (_varies(x1) & _varies(x2)).alias("vary"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    ok = (F.col("n") >= 3) & F.col("vary") & (det > 0)
+    ok = (F.col("n") >= 3) & F.col("vary") & (det > 1e-12 * F.col("s11") * F.col("s22"))
     b1 = F.when(ok, (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det)
     b2 = F.when(ok, (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det)
     coef = s.select(b1.alias("b1"), b2.alias("b2"), "m1", "m2", "my", "n")
@@ -127,58 +131,74 @@ def pearson(x: str, y: str) -> Column:
     return F.when(_varies(xs) & _varies(ys), cxy / F.sqrt(vx * vy))
 
 
-def _poisson_thresholds(kmax: int = 20) -> list[float]:
-    """Cumulative probabilities of Poisson(1) for k = 0 .. kmax."""
-    out, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(kmax + 1):
-        if k > 0:
-            term /= k
-        acc += term
-        out.append(acc)
-    return out
+def _uniform(cells: np.ndarray, replicates: np.ndarray, seed: int) -> np.ndarray:
+    """A number from 0 to 1 for every pair of a 64-bit cell hash and a replicate, the same in every run."""
+    step = np.uint64(0x9E3779B97F4A7C15)
+    z = cells.view(np.uint64)[:, None] + step * (replicates.astype(np.uint64) + np.uint64(1 + seed * 1_000_003))
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) / _U53
 
 
-def poisson_weight(*seed_cols: Column) -> Column:
-    """A Poisson(1) draw, deterministic in the given columns (inverse CDF of a 53-bit hash)."""
-    u = F.pmod(F.xxhash64(*seed_cols), F.lit(1 << 53)) / F.lit(_U53)
-    thresholds = _poisson_thresholds()
-    expr = F.when(u < F.lit(thresholds[0]), F.lit(0))
-    for k, t in enumerate(thresholds[1:], start=1):
-        expr = expr.when(u < F.lit(t), F.lit(k))
-    return expr.otherwise(F.lit(len(thresholds)))
+def poisson_draws(uniform: np.ndarray, mean: int) -> np.ndarray:
+    """Poisson draws of a whole mean by inverting the distribution function at uniform numbers."""
+    reach = 12 * math.sqrt(mean) + 20
+    k = np.arange(max(0, int(mean - reach)), int(mean + reach))
+    steps = np.log(mean) - np.log(np.maximum(k[1:], 1))
+    first = k[0] * math.log(mean) - mean - math.lgamma(k[0] + 1)
+    below = np.cumsum(np.exp(first + np.append(0.0, np.cumsum(steps))))
+    return k[np.minimum(np.searchsorted(below, uniform, side="right"), len(k) - 1)]
 
 
-def bootstrap_fits(df: DataFrame, x: str, y: str, row_key: Column, replicates: int, seed: int = 0,
-                   keys: Sequence[str] = ()) -> DataFrame:
+def bootstrap_fits(df: DataFrame, x: str, y: str, replicates: int, seed: int = 0, keys: Sequence[str] = ()) -> DataFrame:
     """Slope and intercept of the weighted least-squares line for each bootstrap replicate and key.
 
-    The narrow (key, x, y) rows are spread evenly over all cores, each row is
-    repeated once per replicate with its Poisson(1) weight, and the weighted
-    sums are combined map-side, so the shuffle carries one partial row per
-    (task, key, replicate) whatever the share of rows in one key. ``x`` and
-    ``y`` are centred on their overall means first (scalar subqueries) so the
-    weighted sums stay well conditioned.
+    Rows equal in key, ``x`` and ``y`` are one cell with a count. A replicate
+    draws a cell as often as a Poisson number with that count as its mean, which
+    is what one draw per row adds up to. So the draws cost as many steps as there
+    are distinct values, however many rows hold them, and no row is copied. Every
+    task returns one row of weighted sums per key and replicate. ``x`` and ``y``
+    are centred on their overall means first (scalar subqueries), so the sums
+    stay well conditioned.
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     centre = rows.agg(F.struct(F.avg(x).alias("mx"), F.avg(y).alias("my"))).scalar()
-    rows = rows.select(*keys, (F.col(x) - centre["mx"]).alias("_x"), (F.col(y) - centre["my"]).alias("_y"),
-                       row_key.alias("_key"))
-    # The draws cost R operations per row; spread the narrow rows over every core first,
-    # whatever the layout of the input files.
-    rows = rows.repartition(cores(df.sparkSession))
-    drawn = (rows.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1))))
-             .withColumn("_w", poisson_weight(F.col("_key"), F.col("replicate"), F.lit(int(seed))))
-             .where(F.col("_w") > 0))
-    sums = drawn.groupBy(*keys, "replicate").agg(
-        F.sum("_w").alias("sw"), F.sum(F.col("_w") * F.col("_x")).alias("sx"),
-        F.sum(F.col("_w") * F.col("_y")).alias("sy"),
-        F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("sxx"),
-        F.sum(F.col("_w") * F.col("_x") * F.col("_y")).alias("sxy"), _varies("_x").alias("varies"),
-    )
+    cells = rows.groupBy(*keys, F.col(x).alias("_cell_x"), F.col(y).alias("_cell_y")).agg(F.count(F.lit(1)).alias("_n"))
+    # Few cells take long to draw, so they are spread over all cores whatever their size in bytes.
+    cells = cells.repartition(cores(df.sparkSession)).select(
+        *keys, (F.col("_cell_x") - centre["mx"]).alias("_x"), (F.col("_cell_y") - centre["my"]).alias("_y"), "_n",
+        F.xxhash64(*keys, "_cell_x", "_cell_y").alias("_cell"))
+    names = ["sw", "sx", "sy", "sxx", "sxy", "low", "high"]
+
+    def sums(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros((replicates, len(names)))
+        total[:, 5], total[:, 6] = np.inf, -np.inf
+        for at in range(0, len(group), max(1, _DRAWS // replicates)):
+            part = group.iloc[at:at + max(1, _DRAWS // replicates)]
+            drawn = _uniform(part["_cell"].to_numpy(np.int64), np.arange(replicates), seed)
+            counts = part["_n"].to_numpy()
+            for n in np.unique(counts):
+                drawn[counts == n] = poisson_draws(drawn[counts == n], int(n))
+            xs, ys = part["_x"].to_numpy(float), part["_y"].to_numpy(float)
+            total[:, :5] += drawn.T @ np.stack([np.ones(len(xs)), xs, ys, xs * xs, xs * ys], axis=1)
+            total[:, 5] = np.minimum(total[:, 5], np.where(drawn > 0, xs[:, None], np.inf).min(0))
+            total[:, 6] = np.maximum(total[:, 6], np.where(drawn > 0, xs[:, None], -np.inf).max(0))
+        return pd.DataFrame(total, columns=names).assign(replicate=np.arange(replicates))
+
+    def run(batches):
+        for batch in batches:
+            for key, group in batch.groupby(list(keys), dropna=False) if keys else [((), batch)]:
+                if len(group):
+                    yield sums(group).assign(**dict(zip(keys, key)))[[*keys, "replicate", *names]]
+
+    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("replicate", T.IntegerType())]
+                          + [T.StructField(n, T.DoubleType()) for n in names])
+    total = cells.mapInPandas(run, schema).groupBy(*keys, "replicate").agg(
+        *[F.sum(n).alias(n) for n in names[:5]], (F.min("low") < F.max("high")).alias("varies")).where("sw > 0")
     denom = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(F.col("varies") & (denom > 0),
                    (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    fits = sums.withColumn("slope", slope).withColumn(
+    fits = total.withColumn("slope", slope).withColumn(
         "_ic", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw"))
     # Undo the centring: y = my + ic + slope * (x - mx).
     return fits.select(*keys, "replicate", "slope",
@@ -194,10 +214,9 @@ def trend_band(df: DataFrame, x: str, y: str, n_boot: int = 1000, ci: float = 95
                seed: int = 0) -> DataFrame:
     """Bootstrap confidence band of the least-squares line at ``points`` evenly spaced ``x`` values.
 
-    Rows must be distinct (their content seeds the resampling). Columns:
-    point, x, fit, lower, upper, replicates.
+    Columns: point, x, fit, lower, upper, replicates.
     """
-    fits = bootstrap_fits(df, x, y, F.xxhash64(*[F.col(c) for c in df.columns]), n_boot, seed)
+    fits = bootstrap_fits(df, x, y, n_boot, seed)
     full = linear_fit(df, x, y).select(F.struct("slope", "intercept").alias("f")).select("f").scalar()
     span = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(
         F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()

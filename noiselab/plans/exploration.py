@@ -87,8 +87,7 @@ def altitude_trend_band(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WIND
     """Bootstrap confidence band of the level-on-altitude line at ``points`` evenly spaced altitudes.
 
     Rows are those of :func:`altitude_trend`. Each replicate reweights every
-    row by a Poisson(1) draw seeded by the row's content (rows are distinct
-    after collapsing); the band is the central ``ci`` percent of the replicate
+    row by a Poisson(1) draw; the band is the central ``ci`` percent of the replicate
     fits at each altitude. Columns: point, altitude, fit, lower, upper, replicates.
     """
     distinct = exploration_distinct(exploration_window(events, start, end))
@@ -157,12 +156,10 @@ def bootstrap_slope_interval(events: DataFrame, replicates: int = 200, ci: float
     """Percentile bootstrap interval of the level-on-altitude slope per station.
 
     Rows are those of :func:`noise_regression_by_station`. Repeated rows are
-    separate draws, so every row gets its own key from its content and its
-    position in the scan. Columns: location_long, slope, lower, upper, n, replicates.
+    separate draws. Columns: location_long, slope, lower, upper, n, replicates.
     """
     rows = _fit_rows(events, "location_long")
-    key = F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in ("time", "location_long", "SEL_dB")])
-    fits = bootstrap_fits(rows, "altitude", "SEL_dB", key, replicates, seed, keys=["location_long"])
+    fits = bootstrap_fits(rows, "altitude", "SEL_dB", replicates, seed, keys=["location_long"])
     tail = (100.0 - ci) / 200.0
     interval = (fits.where(F.col("slope").isNotNull()).groupBy("location_long").agg(
         F.percentile("slope", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_q"),

@@ -13,11 +13,12 @@ no decoding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noiselab.functions import epoch_of_day, floor_epoch, utc_date
-from noiselab.schemas import FEED_FIELD_NAMES, WEATHER_WINDOW
+from noiselab.schemas import AIRCRAFT_LABELS, FEED_FIELD_NAMES, WEATHER_WINDOW
+from noiselab.sources import store as versions
 from noiselab.sources.feed import exploded_rows, parse_envelopes
 
 WINDOW_KEY = ("area", "window_start")
@@ -85,6 +86,45 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     return kept.unionByName(replacing).unionByName(new_stray)
 
 
+def merge_into_store(path: str, responses: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of responses into the stored events at ``path``, touching only the days that the batch covers.
+
+    Only these days are read, and written as their new contents; the files of all
+    other days stay as they are. Returns the rows of these days before and after.
+    """
+    spark = responses.sparkSession
+    # One row per day at most, as rows of a window lie in its hour.
+    days = [r["day"] for r in store_windows(parse_envelopes(responses)).select(
+        utc_date("window_start").alias("day")).distinct().collect()]
+    before = versions.read_current(spark, path, partition_by="event_date").where(F.col("event_date").isin(days))
+    merged = merge_refetched_windows(before, responses, stations).withColumn("event_date", utc_date("time"))
+    if not days:
+        return before, before
+    version = versions.write_version(merged, path, "event_date", partitions=[str(d) for d in days])
+    return before, versions.read_version(spark, path, version, before.schema)
+
+
+def noise_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The station-days whose aircraft levels differ between two states of the store, with both means.
+
+    Levels are compared as counts per value, so neither state is sorted or joined row by row.
+    """
+    def levels(events: DataFrame, old: int) -> DataFrame:
+        counted = events.where(F.col("label").isin(list(AIRCRAFT_LABELS)) & F.col("time").isNotNull() & F.col("location_long").isNotNull())
+        return counted.select(utc_date("time").alias("date"), F.col("location_long").alias("station"), "SEL_dB",
+                              F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+
+    def mean(state: str) -> Column:
+        measured = F.sum(F.when(F.col("SEL_dB").isNotNull(), F.col(state)))
+        return F.try_divide(F.sum(F.col("SEL_dB") * F.col(state)), measured)
+
+    values = levels(before, 1).unionByName(levels(after, 0)).groupBy("date", "station", "SEL_dB").agg(
+        F.sum("old").alias("old"), F.sum("new").alias("new"))
+    return values.groupBy("date", "station").agg(
+        F.max(F.col("old") != F.col("new")).alias("changed"), F.sum("old").alias("events_before"), F.sum("new").alias("events_after"),
+        mean("old").alias("sel_db_before"), mean("new").alias("sel_db_after")).where("changed").drop("changed")
+
+
 def slice_grid(stations: DataFrame, start, end) -> DataFrame:
     """Every area-hour slice of ``[start, end)`` (UTC dates), from an hourly sequence per area."""
     lo, hi = epoch_of_day(start), epoch_of_day(end)

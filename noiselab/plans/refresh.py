@@ -5,7 +5,8 @@ tables each, so both are computed once and cut from their lineage with a
 reliable checkpoint in the shared folder before the tables are derived.
 Every table is then published as a new version of its own folder, so a
 reader sees either the previous complete set of rows or the new one, and a
-rerun after a stop publishes the same rows again.
+rerun after a stop publishes the same rows again. A view of the table's name
+shows the current version to every reader of the catalog.
 """
 
 from __future__ import annotations
@@ -56,6 +57,7 @@ def publish(tables: dict, out: str, parallel: int = 4) -> list[tuple[str, int]]:
 
     def write(name: str) -> tuple[str, int]:
         version = store.write_version(tables[name], f"{out}/{name}")
+        store.publish_view(spark, f"{out}/{name}", name)
         return name, store.read_version(spark, f"{out}/{name}", version).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -21,6 +21,7 @@ import sys
 import urllib.error
 import urllib.parse
 import urllib.request
+from http.client import HTTPException
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -168,14 +169,14 @@ def fetch_event_window(spark: SparkSession, start, end, areas, labels=AIRCRAFT_L
 def http_answers(url: str | None, labels=AIRCRAFT_LABELS, fields=FEED_FIELD_NAMES, fetch=None, parallel: int = 32):
     """Answer requests of :mod:`noiselab.plans.landing` from an HTTP endpoint, one call per slice in ``parallel`` tasks.
 
-    A timeout or refused connection counts as an answer with status 0, so it is landed and requested again.
+    A timeout, a refused connection or an answer cut short counts as an answer with status 0, so it is landed and requested again.
     """
     call = fetch or http_fetch(url)
 
     def answer(area, start, end):
         try:
             status, body = call(area, start, end, list(labels), list(fields))
-        except OSError as err:
+        except (OSError, HTTPException, UnicodeDecodeError) as err:
             status, body = 0, str(err)
         return _dt.datetime.now(_dt.timezone.utc), int(status), body
 

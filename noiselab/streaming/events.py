@@ -6,22 +6,25 @@ Every query keeps its progress and state in a checkpoint folder, so a stopped
 job resumes where it left off; running with ``available_now`` processes what
 has landed and stops.
 
-* Aggregates keep running sums and counts per key in the state store
-  (complete mode); each micro-batch publishes the whole aggregate as a new
-  table version, with station coordinates joined on the small result.
+* Aggregates with one row per station or type keep running sums and counts in
+  the state store (complete mode); each micro-batch publishes the whole small
+  result as a new table version, with station coordinates joined on.
+* Aggregates over time, which grow with it, only give the rows that a
+  micro-batch changed (update mode). These replace their earlier values in a
+  table partitioned by day, so a late event rewrites its own day at most, and a
+  watermark can drop old buckets from the state.
 * Late events are a stateless filter into an exactly-once file sink.
 * Distinct events are emitted once, with the landing time of their earliest
-  copy. Each micro-batch is collapsed with a grouped ``min`` (combined
-  map-side, so a hot group of copies never lands whole on one task) and
-  anti-joined with the events emitted before, which are kept as a day-
-  partitioned table next to the checkpoint and serve as the dedupe state.
+  copy; digests of all events seen are kept in the state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from noiselab.functions import bucket_start, from_epoch, utc_date
 from noiselab.operators.aggregates import aircraft_label
@@ -62,7 +65,7 @@ def timeline_state(events: DataFrame, minutes: int = 15, watermark: str | None =
 
     Without ``watermark`` every bucket stays open. With one (e.g. ``'14 days'``)
     buckets older than the watermark are dropped from state and rows later
-    than it are ignored, which bounds the state.
+    than it are ignored, which bounds the state when run with :func:`upsert_changes`.
     """
     rows = stream_rows(events).withColumn("bucket_start", bucket_start("time", minutes))
     if watermark:
@@ -106,56 +109,68 @@ def late_events(events: DataFrame, lateness_seconds: int = 6 * 3600) -> DataFram
                        delay.cast("long").alias("delay_seconds"))
 
 
-DISTINCT_EVENTS = T.StructType([*NOISE_EVENTS.fields, T.StructField("event_date", T.DateType(), True)])
+def first_landings(events: DataFrame) -> DataFrame:
+    """Each distinct event of the stream once, with the landing time of its earliest copy.
 
-
-def first_landings_batch(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The events of one micro-batch not emitted before, each with its earliest landing time.
-
-    Copies are collapsed with a grouped ``min`` (combined map-side, so a hot
-    group of copies shrinks to one partial row per task before the shuffle);
-    events already in ``seen`` are removed with a null-safe anti-join.
+    Events equal in all feed fields are the same. The state store keeps the
+    SHA-256 of every event seen, by station and day, so no batch reads earlier
+    output. Needs events to land in ``fetched_at`` order across micro-batches;
+    within one, the earliest copy is taken. Events without a time are spread over
+    many groups by content, so no group grows without bound.
     """
-    firsts = batch.groupBy(*FEED_FIELD_NAMES).agg(F.min("fetched_at").alias("fetched_at"))
-    firsts = firsts.withColumn("event_date", utc_date("time"))
-    if seen is None:
-        return firsts
-    seen = seen.select(*FEED_FIELD_NAMES)
-    same = [firsts[c].eqNullSafe(seen[c]) for c in FEED_FIELD_NAMES]
-    return firsts.join(seen, same, "left_anti")
-
-
-def emit_first_landings(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Append the micro-batch's new events to the table at ``out``, tagged with the batch id.
-
-    The table of events emitted so far is the dedupe state. Only its day
-    partitions that the batch touches are read, and a replayed batch ignores
-    its own earlier output, so replays write the same rows again.
-    """
-    batch = batch.persist()
-    try:
-        tag = f"{batch_id:012d}"
-        days = [r["d"] for r in batch.select(utc_date("time").alias("d")).distinct().collect()]
-        seen = store.read_all(batch.sparkSession, out, DISTINCT_EVENTS, before_tag=tag)
-        if seen is not None:
-            known = [d for d in days if d is not None]
-            in_days = F.col("event_date").isin(known) if known else F.lit(False)
-            if None in days:
-                in_days = in_days | F.col("event_date").isNull()
-            seen = seen.where(in_days)
-        store.write_version(first_landings_batch(batch, seen), out, partition_by="event_date", tag=tag)
-    finally:
-        batch.unpersist()
-
-
-def run_first_landings(events: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                       processing_time: str | None = None):
-    """Start the dedupe query over an event stream; with ``available_now`` process what has landed, then stop.
-
-    Needs events to land in ``fetched_at`` order across micro-batches; within
-    a micro-batch the earliest copy is chosen explicitly.
+    def exact(name: str) -> Column:
+        return F.col(name) + F.lit(0.0) if events.schema[name].dataType == T.DoubleType() else F.col(name)  # -0.0 equals 0.0.
+
+    rows = events.select(
+        F.to_json(F.struct(*[exact(c).alias(c) for c in FEED_FIELD_NAMES])).alias("event"),
+        F.unix_micros("fetched_at").alias("landed"), "location_long", F.expr("time div 86400").alias("day")).select(
+        "event", "landed", F.unhex(F.sha2("event", 256)).alias("digest"), "location_long",
+        F.coalesce("day", -1 - F.pmod(F.xxhash64("event"), F.lit(4096))).alias("day"))
+    new = rows.groupBy("location_long", "day").applyInPandasWithState(
+        _not_seen, "event string, landed long", "seen binary", "append", GroupStateTimeout.NoTimeout)
+    fields = T.StructType([f for f in NOISE_EVENTS.fields if f.name in FEED_FIELD_NAMES])
+    return new.select(F.from_json("event", fields).alias("e"), F.timestamp_micros("landed").alias("fetched_at")).select(
+        *[F.col("e")[c].alias(c) for c in FEED_FIELD_NAMES], "fetched_at")
+
+
+def _not_seen(key, batches, state):
+    """The events of one station and day whose digest is new, each with its earliest landing."""
+    seen = bytes(state.get[0]) if state.exists else b""
+    known = {seen[i:i + 32] for i in range(0, len(seen), 32)}
+    found: dict[bytes, tuple[int, str]] = {}
+    for batch in batches:
+        for digest, landed, event in zip(batch["digest"], batch["landed"], batch["event"]):
+            if digest not in known and (digest not in found or landed < found[digest][0]):
+                found[digest] = landed, event
+    state.update((seen + b"".join(found),))
+    yield pd.DataFrame({"event": [e for _, e in found.values()], "landed": [t for t, _ in found.values()]})
+
+
+def upsert_changes(aggregate: DataFrame, keys: list[str], day: Column, out: str, checkpoint: str,
+                   available_now: bool = True, processing_time: str | None = None):
+    """Run an update-mode aggregate, writing changed rows over those with the same ``keys`` in the table at ``out``.
+
+    The table is partitioned by ``day`` (as ``event_date``), and a micro-batch
+    writes only the days in which a row changed. A replayed batch writes the same
+    rows again. The aggregate's watermark, if it has one, trims its state; rows
+    already written stay.
     """
-    writer = (events.writeStream.foreachBatch(lambda b, i: emit_first_landings(b, i, out))
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("event_date", day).persist()
+        try:
+            days = [r["event_date"] for r in changed.select("event_date").distinct().collect()]
+            if not days:
+                return
+            rows = changed
+            if store.current_version(batch.sparkSession, out):
+                earlier = store.read_current(batch.sparkSession, out, changed.schema, "event_date").where(F.col("event_date").isin(days))
+                rows = changed.unionByName(earlier.join(changed.select(*keys), keys, "left_anti"))
+            # Rows are aggregates, so those of a day fit one file.
+            store.write_version(rows.repartition("event_date"), out, "event_date", partitions=[str(d) for d in days])
+        finally:
+            changed.unpersist()
+
+    writer = (aggregate.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
@@ -165,10 +180,11 @@ def run_first_landings(events: DataFrame, out: str, checkpoint: str, available_n
     return query
 
 
-def read_first_landings(spark: SparkSession, out: str) -> DataFrame | None:
-    """All events emitted so far by :func:`run_first_landings`: the 24 fields and ``fetched_at``."""
-    emitted = store.read_all(spark, out, DISTINCT_EVENTS)
-    return None if emitted is None else emitted.select(*FEED_FIELD_NAMES, "fetched_at")
+def read_upserted(spark: SparkSession, out: str, columns: str) -> DataFrame:
+    """The current rows of a table that :func:`upsert_changes` keeps; none if nothing has arrived yet."""
+    if store.current_version(spark, out) is None:
+        return spark.createDataFrame([], columns)
+    return store.read_current(spark, out, f"{columns}, event_date date", "event_date").drop("event_date")
 
 
 def publish_snapshots(aggregate: DataFrame, out: str, checkpoint: str, finish=None,

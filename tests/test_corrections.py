@@ -16,7 +16,7 @@ def test_constant_altitude_has_no_slope_however_rows_are_split(spark):
     fit = stats.linear_fit(rows, "x", "y", r2=True).first()
     assert (fit.slope, fit.intercept, fit.r2, fit.n) == (None, None, None, 60)
     assert rows.agg(stats.pearson("x", "y").alias("r")).first().r is None
-    fits = stats.bootstrap_fits(rows.withColumn("id", F.monotonically_increasing_id()), "x", "y", F.col("id"), 20)
+    fits = stats.bootstrap_fits(rows, "x", "y", 20)
     assert fits.where("slope IS NOT NULL").count() == 0
 
 

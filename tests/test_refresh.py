@@ -19,5 +19,6 @@ def test_refresh_writes_every_table_and_rerun_is_identical(spark, tmp_path):
         assert store.current_version(spark, f"{out}/{name}") > versions[name]
         published = store.read_current(spark, f"{out}/{name}")
         expected = getattr(jobs, name)(spark, root)
+        assert spark.table(name).exceptAll(published).count() == 0 and spark.table(name).count() == published.count()
         assert published.count() == first[name] == expected.count()
         assert published.exceptAll(expected.select(*published.columns)).count() == 0

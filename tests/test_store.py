@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from noiselab.sources import store
 
@@ -41,6 +42,38 @@ def test_tags_count_once_and_before_tag_skips_own_output(spark, tmp_path):
     assert store.read_all(spark, path, before_tag="000000000000") is None
 
 
+def test_replacing_partitions_leaves_the_files_of_others(spark, tmp_path):
+    path = str(tmp_path / "t")
+
+    def rows():
+        return sorted((r.v, r.day) for r in store.read_current(spark, path, partition_by="day").collect())
+
+    def files():
+        current = store.read_current(spark, path, partition_by="day")
+        return {r.f for r in current.select(F.input_file_name().alias("f")).collect()}
+
+    store.write_version(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c'd"), (4, None)], "v long, day string"), path, "day")
+    before = files()
+    store.write_version(spark.createDataFrame([(5, "b"), (6, None)], "v long, day string"), path, "day", partitions=["b", None])
+    assert {(r.v, r.day) for r in store.read_current(spark, path, partition_by="day").collect()} == {(1, "a"), (5, "b"), (3, "c'd"), (6, None)}
+    assert len(before & files()) == 2
+    store.write_version(spark.createDataFrame([(7, "e")], "v long, day string"), path, "day", partitions=["c'd", "e"])
+    found = {(r.v, r.day) for r in store.read_current(spark, path, partition_by="day").collect()}
+    assert found == {(1, "a"), (5, "b"), (6, None), (7, "e")}
+    store.publish_view(spark, path, "published_partitions", "day")
+    assert {tuple(r) for r in spark.table("published_partitions").collect()} == found
+    store.write_version(spark.createDataFrame([(8, "z")], "v long, day string"), path, "day")
+    assert rows() == [(8, "z")]
+
+
+def test_a_published_view_shows_each_row_once(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for values in ([1, 2, 3], [4, 5, 6]):
+        store.write_version(_df(spark, values), path)
+        store.publish_view(spark, path, "published_rows")
+        assert sorted(r.v for r in spark.table("published_rows").collect()) == values
+
+
 def test_missing_table_raises(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         store.read_current(spark, str(tmp_path / "none"))

@@ -18,6 +18,7 @@ from noiselab.schemas import DASHBOARD_ALTITUDE, FEED_RESPONSES
 from noiselab.sources import store, tables
 from noiselab.streaming import events as stream
 from noiselab.streaming import feed as stream_feed
+from test_edge_cases import event, events_df
 
 PARTS = 4
 
@@ -74,11 +75,35 @@ def test_station_noise_stream(spark, landed_events, events_root):
 def test_timeline_and_daily_streams(spark, landed_events, events_root):
     base, paths = landed_events
     events = tables.noise_events(spark, events_root)
-    for name, state in (("timeline", stream.timeline_state), ("daily", stream.daily_station_state)):
+    for name, state, keys, day in (
+            ("timeline", stream.timeline_state, ["location_long", "bucket_start"], F.to_date("bucket_start")),
+            ("daily", stream.daily_station_state, ["date", "station"], F.col("date"))):
         out, ckpt = str(base / f"{name}_out"), str(base / f"{name}_ckpt")
-        _run_twice(spark, base, paths, name, lambda s, st=state, o=out, c=ckpt: stream.publish_snapshots(st(s), o, c))
+        _run_twice(spark, base, paths, name, lambda s: stream.upsert_changes(state(s), keys, day, out, ckpt))
         expected = state(events)
-        assert_same_rows(store.read_current(spark, out).toPandas(), expected.toPandas())
+        found = store.read_current(spark, out, partition_by="event_date").select(*expected.columns)
+        assert_same_rows(found.toPandas(), expected.toPandas())
+
+
+def test_late_events_rewrite_their_day_only_and_old_buckets_leave_the_state(spark, tmp_path):
+    """Made-up events of six days in landing order, the last batch with one more event of the day before."""
+    out, ckpt, landing = str(tmp_path / "out"), str(tmp_path / "ckpt"), tmp_path / "in"
+    landing.mkdir()
+    start, kept, files = 1_736_000_000 // 86400 * 86400, [], []
+    batches = [[d * 86400 + q * 900 for q in range(40)] for d in range(6)] + [[4 * 86400 + 900]]
+    for i, seconds in enumerate(batches):
+        rows = events_df(spark, [event(time=start + s, SEL_dB=60.0 + i) for s in seconds])
+        rows.coalesce(1).write.parquet(str(landing / f"part-{i}"))
+        query = stream.upsert_changes(
+            stream.timeline_state(stream.event_stream(spark, f"{landing}/*"), 15, "2 days"),
+            ["location_long", "bucket_start"], F.to_date("bucket_start"), out, ckpt)
+        kept.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+        table = store.read_current(spark, out, partition_by="event_date")
+        files.append({r.f for r in table.select(F.input_file_name().alias("f")).distinct().collect()})
+    assert max(kept) < 6 * 40 and kept[-1] <= 4 * 40
+    assert table.count() == 6 * 40
+    assert table.where((F.unix_seconds("bucket_start") == start + 4 * 86400 + 900)).first().mean_sel_db == 65.0
+    assert len(files[-2] - files[-1]) == 1 and len(files[-1] - files[-2]) == 1
 
 
 def test_aircraft_ranking_stream(spark, landed_events, events_root):
@@ -101,10 +126,10 @@ def test_late_events_stream(spark, landed_events, events_root):
 def test_distinct_events_stream_equals_batch(spark, landed_events, events_root):
     base, paths = landed_events
     out, ckpt = str(base / "distinct_out"), str(base / "distinct_ckpt")
-    _run_twice(spark, base, paths, "distinct", lambda s: stream.run_first_landings(s, out, ckpt))
+    _run_twice(spark, base, paths, "distinct", lambda s: stream.append_to_table(stream.first_landings(s), out, ckpt))
     expected = (quality.distinct_events(tables.noise_events(spark, events_root))
                 .drop("copies").withColumnRenamed("first_fetched_at", "fetched_at"))
-    actual = stream.read_first_landings(spark, out)
+    actual = spark.read.parquet(out)
     assert_same_rows(actual.toPandas(), expected.toPandas())
 
 
@@ -124,15 +149,3 @@ def test_ingest_stream_equals_batch_ingest(spark, tmp_path):
     actual = store.read_version(spark, f"{out}/events", version).select(*ingest.STORE_COLUMNS)
     expected = ingest.store_rows(spark.read.schema(FEED_RESPONSES).parquet(tables.table_path(root, "feed_responses")))
     assert_same_rows(actual.toPandas(), expected.select(*ingest.STORE_COLUMNS).toPandas())
-
-
-def test_replayed_dedupe_batch_writes_the_same_rows(spark, tmp_path):
-    # A fixed snapshot of stored rows, so every call sees the same batch.
-    stored = tables.noise_events(spark, folder("sf0.01"))
-    events = spark.createDataFrame(stored.orderBy("fetched_at").limit(500).toPandas(), stored.schema)
-    out = str(tmp_path / "emitted")
-    stream.emit_first_landings(events, 0, out)
-    stream.emit_first_landings(events, 0, out)
-    stream.emit_first_landings(events, 1, out)
-    emitted = stream.read_first_landings(spark, out)
-    assert emitted.count() == quality.distinct_events(events).count()
