@@ -18,7 +18,7 @@ import zlib
 import numpy as np
 
 BLOCKS = 1024
-LONGEST_BLOCK = 4096
+LONGEST_BLOCK = 2048
 SHORTEST_BLOCK = 256
 SLOTS = 2048
 LARGEST_ID = (1 << 19) - 1
@@ -104,7 +104,8 @@ def compress(ids: np.ndarray) -> tuple[int, list[bytes], list[int]]:
     models, rows = _Models(blocks), np.arange(blocks)
     low, span = np.zeros(blocks, U), np.full(blocks, 2**64 - 1, U)
     out, sizes = np.zeros((blocks, length + 2), np.uint32), np.zeros(blocks, np.int64)
-    for now in table.T.astype(np.int64):
+    for column in table.T:
+        now = column.astype(np.int64)
         two, one, upto = models.predict()
         classes = _size_class(now)
         symbols = np.where(two == now, 0, np.where(one == now, 1, 2 + classes))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noiselab.llm import staging
 from noiselab.llm.tokens import bounded_slices
 from noiselab.llm.words import text_bytes
 
@@ -149,6 +150,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 42, percent: int = 50, suffix_fi
     repeat an id are cut by the same draws; a null id draws like an empty one.
     Other columns are left out.
     """
+    @staging.releasing
     def run(batches):
         summaries = ChunkSummaries()
         for batch in batches:

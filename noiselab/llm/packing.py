@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noiselab.llm import staging
-from noiselab.llm.tokens import PieceEncoder, bounded_slices
+from noiselab.llm.tokens import bounded_slices, encoder
 
 SEQUENCE_TOKENS = 2048
 PART = ["file", "block", "task"]
@@ -56,13 +56,14 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     (tokens before the document in its part), ``doc_tokens`` and ``ids``
     (little-endian unsigned 32-bit integers). A null text counts as empty.
     """
+    @staging.releasing
     def run(batches):
-        encoder = PieceEncoder(tokenizer_json)
+        tokens = encoder(tokenizer_json)
         task, before = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for place, rows in _by_place(batch):
                 for piece in bounded_slices(rows, "text"):
-                    ids, starts = encoder.encode(piece.column("text"))
+                    ids, starts = tokens.encode(piece.column("text"))
                     counts = np.diff(starts) + 1
                     ids = np.insert(ids, starts[1:], end_id).astype("<u4")
                     ends = np.cumsum(counts)
@@ -99,6 +100,7 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = SEQUEN
     piece with the end id; rows that repeat a document, or lack an id, are
     packed like others; other columns are left out; no rows give none.
     """
+    @staging.releasing
     def cut(batches):
         for batch in batches:
             out: list[tuple] = []

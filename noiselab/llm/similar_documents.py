@@ -137,6 +137,7 @@ def shingle_levels(docs: DataFrame, size: int) -> tuple[bytes, int]:
     size for any corpus. Levels are logarithmic. A shared counter can only make
     a rare shingle look frequent, which costs time but no link.
     """
+    @staging.releasing
     def count(batches):
         counts = np.zeros(COUNTERS, np.uint32)
         for _, sets in _each_set(batches, size):
@@ -179,6 +180,7 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, frequent: int, rule:
 def _entries(docs: DataFrame, levels: bytes, frequent: int, rule: Rule) -> DataFrame:
     shared_levels = docs.sparkSession.sparkContext.broadcast(levels)
 
+    @staging.releasing
     def run(batches):
         table = np.frombuffer(shared_levels.value, np.uint8)
         for ids, sets in _each_set(batches, rule.words):
@@ -202,6 +204,7 @@ def verified(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = staging.written(docs.join(wanted, "doc_id", "left_semi"), "candidate-texts")
 
+    @staging.releasing
     def compare(batches):
         for batch in batches:
             for part in bounded_slices(batch, "text_a", 1 << 22):
@@ -232,7 +235,7 @@ def similar_groups(docs: DataFrame, words: int = 3, similarity: float = 0.9) ->
     rule = Rule.of(words, similarity)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     sets = staging.written(docs.mapInArrow(
-        lambda batches: _summaries(batches, words), "doc_id long, n_shingles long, set_a long, set_b long, bitmap array<long>").withColumn("salt", salt("doc_id")), "shingle-sets")
+        staging.releasing(lambda batches: _summaries(batches, words)), "doc_id long, n_shingles long, set_a long, set_b long, bitmap array<long>").withColumn("salt", salt("doc_id")), "shingle-sets")
     links = staging.written(_links(docs, sets, rule), "similar")
     found = components(links).withColumnRenamed("id", "first_id")
     same = ["n_shingles", "set_a", "set_b"]
@@ -256,12 +259,13 @@ def drop_similar(docs: DataFrame, words: int = 3, similarity: float = 0.9) -> Da
 def _links(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """Links that join all similar documents with different shingle sets, one document standing for equal sets."""
     entries = staging.written(_entries(docs, *shingle_levels(docs, rule.words), rule), "index-entries")
-    leaders = staging.written(entries.groupBy("entry").agg(
-        F.min(F.struct("rare", "doc_id", "n", "set_a")).alias("leader"),
-        F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low != high").select("entry", "leader.*"), "leaders")
+    shared = staging.written(entries.groupBy("entry").agg(
+        F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low != high").select("entry"), "shared-entries")
     # A written table on either side lets adaptive execution split an entry that many documents have.
-    members = staging.written(entries.join(leaders.select("entry"), "entry", "left_semi").groupBy("entry", "set_a", "n", "rare").agg(
+    members = staging.written(entries.join(shared, "entry", "left_semi").groupBy("entry", "set_a", "n", "rare").agg(
         F.min("doc_id").alias("doc_id")), "index-members")
+    leaders = staging.written(members.groupBy("entry").agg(
+        F.min(F.struct("rare", "doc_id", "n", "set_a")).alias("leader")).select("entry", "leader.*"), "leaders")
     first = staging.written(members.alias("a").join(leaders.alias("b"), "entry").where(rule.possible).select(
         F.col("b.doc_id").alias("a"), F.col("a.doc_id").alias("b")).distinct(), "leader-pairs")
     linked = verified(first, docs, rule)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from noiselab.sources import store
@@ -24,3 +27,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def releasing(run):
+    """For a function over a task's batches: give unused memory back when the task ends.
+
+    Idle workers stay for later tasks beside workers of other stages, and would
+    hold what their largest batch took.
+    """
+    @functools.wraps(run)
+    def wrapped(*batches):
+        yield from run(*batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # Only some C libraries have it.
+        if trim:
+            trim(0)
+
+    return wrapped

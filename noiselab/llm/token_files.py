@@ -15,8 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from noiselab.llm import id_coder
-from noiselab.llm.tokens import PieceEncoder, bounded_slices
+from noiselab.llm import id_coder, staging
+from noiselab.llm.tokens import bounded_slices, encoder
 
 FRAME_IDS = id_coder.BLOCKS * id_coder.LONGEST_BLOCK
 FRAME = ("part int, frame int, doc_ids array<bigint>, doc_tokens array<bigint>, n_ids bigint, "
@@ -30,12 +30,13 @@ def write_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> N
     rows that repeat an id stay next to each other; other columns are left out.
     A frame holds ``FRAME_IDS`` ids, or one document if that is longer.
     """
+    @staging.releasing
     def run(batches):
-        encoder = PieceEncoder(tokenizer_json)
+        tokens = encoder(tokenizer_json)
         part, frame, texts, held, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
-            for piece in bounded_slices(batch, "text", 1 << 21):
-                ids, starts = encoder.encode(piece.column("text"))
+            for piece in bounded_slices(batch, "text"):
+                ids, starts = tokens.encode(piece.column("text"))
                 held.append(np.insert(ids, starts[1:], end_id))
                 texts += zip(piece.column("doc_id").to_pylist(), (np.diff(starts) + 1).tolist())
                 size += len(held[-1])
@@ -66,6 +67,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     and ``ids`` (little-endian unsigned 32-bit integers). Fails if a block's
     checksum differs from its ids.
     """
+    @staging.releasing
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
@@ -81,7 +83,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 ], names=["doc_id", "start", "n_tokens", "ids"])
 
     frames = spark.read.schema(FRAME).parquet(path)
-    # One short row per frame of about four million ids.
+    # One short row per frame of about two million ids.
     earlier = Window.orderBy("part", "frame").rowsBetween(Window.unboundedPreceding, -1)
     starts = frames.select("part", "frame", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("frame_start"))
     return frames.join(F.broadcast(starts), ["part", "frame"]).mapInArrow(

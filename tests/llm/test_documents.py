@@ -65,6 +65,14 @@ def test_exact_copies(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {max(g) for g in groups.values()}
 
 
+def test_rows_with_the_same_id_are_dropped_each_by_its_own_text(spark):
+    rows = [(1, "unique text", "a"), (1, "copied", "b"), (2, "copied", "c"), (3, "twice", "d"), (3, "twice", "d"), (None, "copied", "e"), (None, "no id", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash string")
+    kept = exact_copies.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], rows[2], rows[3], rows[6]], key=repr)
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_similar_documents(docs, texts, size, percent):
     sets = {}
@@ -197,6 +205,26 @@ def test_mixing(docs, texts):
     assert mixing.take(docs.limit(0), rotating_schedules(docs.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [
+    {"a": 1450, "b": 50, "c": 50, None: 1450}, {"a": 10, "b": 0, "c": 700}, {"a": 0, None: 0}, {"a": 90}, {"a": 10, "b": 300, "c": 300, "d": 3000, None: 20}])
+def test_targets_are_filled_by_weight_up_to_twice_a_source(spark, sizes):
+    """Sources of made-up sizes, one with no words or tied with the nameless one."""
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), (5, 2, 1, 5, 2)))
+    left, open_sources, targets = 1.5 * sum(sizes.values()), set(sizes), {}
+    while open_sources:
+        total = sum(weights[s] for s in open_sources)
+        full = {s for s in open_sources if left * weights[s] / total >= 2 * sizes[s]}
+        targets |= {s: 2 * sizes[s] for s in full} if full else {s: left * weights[s] / total for s in open_sources}
+        left, open_sources = left - sum(2 * sizes[s] for s in full), open_sources - full if full else set()
+    rows = [(10 * i + j, source, size // 10) for i, (source, size) in enumerate(sizes.items()) for j in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken = collections.Counter()
+    for r in mixing.mix(docs, rotating_schedules(docs)).collect():
+        assert r.mix.target == pytest.approx(targets[r.source])
+        taken[r.source] += r.mix.taken
+    assert all(taken[s] == pytest.approx(targets[s], abs=1) for s in sizes)
+
+
 def test_language_of_held_out_text(spark):
     """Two made-up languages of their own syllables."""
     rnd = random.Random(1)
