@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noiselab.llm import staging
+
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 1024
+SLICE_BITS = 64 - 10
 
 
 def word_count(text: Column) -> Column:
@@ -86,37 +89,60 @@ def mix(docs: DataFrame, schedules: DataFrame, share: float = 1.5, repeats: int
 
 
 def _planned(docs: DataFrame, schedules: DataFrame, share: float, repeats: int) -> DataFrame:
-    """The documents with their ``mix``, in no order."""
-    places = F.struct(F.xxhash64("doc_id"), F.col("doc_id"), F.col("size"))
-    rows = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
-    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
-    planned = source_targets(_with_source(sizes, schedule_pieces(schedules)), share, repeats)
-    before = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
-    plan = _with_source(slices.withColumn("slice_start", before).drop("slice_size"), planned)
-    within = Window.partitionBy("source", "slice").orderBy(places)
-    size, wanted = F.col("size"), F.round("plan_target").cast("long")
-    placed = rows.alias("d").join(
-        plan.alias("p"), F.expr("d.source <=> p.source AND d.slice = p.slice"), "left"
-    ).select("d.*", *[F.col(f"p.{c}").alias(f"plan_{c}") for c in plan.columns if c not in ("source", "slice")])
-    placed = placed.withColumn("plan_start", F.col("plan_slice_start") + F.sum("size").over(within) - size)
+    """The documents with their ``mix``, in no order.
+
+    A document's place in its source's shuffled order is its hash. Hashes are cut
+    into slices whose words are summed once, so a place tells how many words come
+    before it, taking words as even within a slice. Only the slice in which a
+    source's target is met is summed document by document, to find where exactly.
+    So the documents themselves stay where they are: a row per source and one per
+    slice hold all that is needed to judge them.
+    """
+    place = F.struct(F.xxhash64("doc_id").alias("hash"), F.col("doc_id").alias("id"))
+    within = F.col("hash").bitwiseAND(F.lit((1 << SLICE_BITS) - 1)) / float(1 << SLICE_BITS)
+    keys = docs.select("source", "size", place.alias("place")).withColumn("slice", F.shiftright("place.hash", SLICE_BITS) + SLICES // 2)
+    slices = staging.written(keys.groupBy("source", "slice").agg(F.sum("size").alias("words")), "mix-slices")
+    sizes = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = source_targets(_with_source(sizes, schedule_pieces(schedules)), share, repeats).withColumn(
+        "wanted", F.round("target").cast("long"))
+    # The last pass takes this much of the source, up to the cut.
+    rest = F.when(F.col("source_size") > 0, F.col("wanted") % F.greatest("source_size", F.lit(1))).otherwise(0)
+    targets = targets.withColumns({"whole_passes": F.coalesce(F.expr("try_divide(wanted - wanted % greatest(source_size, 1L), source_size)"), F.lit(0)).cast("int"), "rest": rest})
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
+    placed = staging.written(slices.withColumn("before", before), "mix-starts")
+    cut_slices = _with_source(placed, targets.select("source", "rest")).where("before <= rest AND rest < before + words")
+    running = F.sum("size").over(Window.partitionBy("source").orderBy("place", "size")) - F.col("size")
+    in_cut = keys.alias("k").join(
+        staging.written(cut_slices, "mix-cuts").alias("c"), F.expr("k.source <=> c.source AND k.slice = c.slice")).select(
+        "k.source", "k.place", "k.size", "c.before", "c.rest").withColumn("start", F.col("before") + running)
+    cuts = in_cut.where("start <= rest AND rest < start + size").select(
+        "source", F.struct("place", "size").alias("cut"), (F.col("rest") - F.col("start")).alias("cut_words"))
+    plan = staging.written(_with_source(targets, cuts, "left"), "mix-plan")
+    rows = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id").alias("hash")).withColumn(
+        "slice", F.shiftright("hash", SLICE_BITS) + SLICES // 2)
+    judged = rows.alias("d").join(placed.alias("s"), F.expr("d.document.source <=> s.source AND d.slice = s.slice"), "left").join(
+        plan.alias("p"), F.expr("d.document.source <=> p.source"), "left").select(
+        "d.document", "d.hash", (F.col("s.before") + F.col("s.words") * within).alias("at"),
+        F.struct(*[F.col(f"p.{c}") for c in plan.columns if c != "source"]).alias("plan"))
+    size, own = F.col("document.size"), F.struct(F.struct(F.col("hash").alias("hash"), F.col("document.doc_id").alias("id")).alias("place"), F.col("document.size").alias("size"))
 
     def one_pass(n):
-        at = F.col("plan_start") + n * F.col("plan_source_size")
-        return F.struct(
-            time_at(F.col("plan_pieces"), F.try_divide(at, wanted) * F.col("plan_weight")).alias("position"),
-            F.greatest(F.lit(0), F.least(size, wanted - at)).cast("long").alias("words"))
-
-    passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), one_pass), lambda p: p["words"] > 0)
-    mixed = placed.withColumn("passes", F.coalesce(passes, F.array())).withColumn("mix", F.struct(
-        F.col("plan_source_size").alias("source_size"), F.coalesce("plan_target", F.lit(0.0)).alias("target"),
+        last = F.when(F.col("plan.cut").isNull() | (own > F.col("plan.cut")), 0).when(own < F.col("plan.cut"), size).otherwise(F.col("plan.cut_words"))
+        words = F.when(n < F.col("plan.whole_passes"), size).when(n == F.col("plan.whole_passes"), last).otherwise(0)
+        demand = F.try_divide(F.col("at") + n * F.col("plan.source_size"), F.col("plan.wanted"))
+        return F.struct(time_at(F.col("plan.pieces"), F.least(demand, F.lit(1.0)) * F.col("plan.weight")).alias("position"),
+                        words.cast("long").alias("words"))
+
+    passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats)), one_pass), lambda p: p["words"] > 0)
+    mixed = judged.withColumn("passes", F.coalesce(passes, F.array())).withColumn("mix", F.struct(
+        F.col("plan.source_size").alias("source_size"), F.coalesce("plan.target", F.lit(0.0)).alias("target"),
         F.aggregate("passes", F.lit(0).cast("long"), lambda a, p: a + p["words"]).alias("taken"), "passes"))
-    return mixed.select(*docs.columns, "mix")
+    return mixed.select("document.*", "mix")
 
 
-def _with_source(left: DataFrame, right: DataFrame) -> DataFrame:
+def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on ``source``, null matching null."""
-    return left.alias("l").join(right.alias("r"), F.expr("l.source <=> r.source")).select(
+    return left.alias("l").join(right.alias("r"), F.expr("l.source <=> r.source"), how).select(
         "l.*", *[f"r.{c}" for c in right.columns if c != "source"])
 
 
