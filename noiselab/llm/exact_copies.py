@@ -46,7 +46,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         salt("doc_id"))
     sizes = {"group_size": F.count(F.lit(1))}, {"group_size": F.sum("group_size")}
     same_length = group_totals(sketches, ["bytes"], *sizes).drop("group_size")
-    same_prefix = group_totals(same_length, ["bytes", "prefix"], *sizes).select("doc_id")
+    # Written first, so that Spark knows its size and doesn't move all texts to find a few.
+    same_prefix = staging.written(group_totals(same_length, ["bytes", "prefix"], *sizes).select("doc_id"), "same-prefix")
     hashed = docs.select("doc_id", "text").alias("d").join(same_prefix.alias("c"), F.expr(SAME_ID), "left_semi").select(
         "doc_id", F.sha2(folded(F.col("text")), 256).alias("text_hash"),
         salt("doc_id"))

@@ -201,7 +201,8 @@ def _entries(docs: DataFrame, levels: bytes, frequent: int, rule: Rule) -> DataF
 
 def verified(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose whole texts are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first, so that Spark knows its size and doesn't move all texts to find a few.
+    wanted = staging.written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
     texts = staging.written(docs.join(wanted, "doc_id", "left_semi"), "candidate-texts")
 
     @staging.releasing
@@ -252,7 +253,8 @@ def drop_similar(docs: DataFrame, words: int = 3, similarity: float = 0.9) -> Da
 
     ``words`` and ``similarity`` say what a near copy is, as in :func:`similar_groups`.
     """
-    dropped = similar_groups(docs, words, similarity).where("doc_id != component_id").select("doc_id")
+    dropped = staging.written(
+        similar_groups(docs, words, similarity).where("doc_id != component_id").select("doc_id"), "near-copies")
     return docs.alias("d").join(dropped.alias("c"), F.expr("d.doc_id = c.doc_id"), "left_anti")
 
 
