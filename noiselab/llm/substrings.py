@@ -31,10 +31,28 @@ from noiselab.llm.words import Words, mixed, split_words, text_bytes, whole_wind
 
 WINDOW = 35
 ANCHOR = 8
+# The low bits of a hash make room for its place within a stretch of words.
 PLACE = np.uint64((1 << 24) - 1)
+STRETCH = 1 << 20
 KEYS = ["doc_id", "text_hash"]
 
 
+def anchor_places(groups: np.ndarray, span: int, stretch: int = STRETCH) -> np.ndarray:
+    """Where the smallest hash of every ``span`` consecutive ones stands, the first of equal ones."""
+    found = [np.zeros(0, np.int64)]
+    for begin in range(0, len(groups) - span + 1, stretch):
+        # Neighbouring stretches share the hashes that windows across their border need.
+        part = groups[begin:begin + stretch + span - 1]
+        least = (part & ~PLACE) | np.arange(len(part), dtype=np.uint64)
+        width = 1
+        while 2 * width <= span:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        least = np.minimum(least[:len(least) - (span - width)], least[span - width:])
+        found.append((least & PLACE).astype(np.int64) + begin)
+    return np.concatenate(found)
+
+
 def blocks(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut all windows into blocks with one anchor: anchor hash, block hash, first window and number of windows."""
     windows = window_hashes(words.hashes, window)
@@ -42,13 +60,7 @@ def blocks(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     if not len(inside):
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     groups = window_hashes(words.hashes, ANCHOR)
-    least = (groups & ~PLACE) | np.arange(len(groups), dtype=np.uint64)
-    span, width = window - ANCHOR + 1, 1
-    while 2 * width <= span:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[:len(least) - (span - width)], least[span - width:])
-    anchors = (least[inside] & PLACE).astype(np.int64)
+    anchors = anchor_places(groups, window - ANCHOR + 1)[inside]
     text = np.searchsorted(words.first, inside, side="right")
     starts = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(text) != 0)))
     counts = np.diff(np.append(starts, len(inside)))

@@ -28,14 +28,30 @@ def active_intervals(changes: DataFrame) -> DataFrame:
         "entry", F.col("changed_at").alias("active_from"), "active_to")
 
 
-def url_entries(url: Column) -> Column:
-    """Every entry that would cover a URL: its host, the domains above it, and its host with leading path parts."""
+def deepest_entry(changes: DataFrame) -> Column:
+    """The most domain labels and path parts of any entry, as a scalar-subquery struct ``(labels, parts)``."""
+    parts = F.split("entry", "/")
+    return changes.agg(F.struct(
+        F.coalesce(F.max(F.size(F.split(F.get(parts, 0), r"\."))), F.lit(1)).alias("labels"),
+        F.coalesce(F.max(F.size(parts) - 1), F.lit(0)).alias("parts")).alias("depth")).scalar()
+
+
+def url_entries(url: Column, depth: Column | None = None) -> Column:
+    """Every entry that would cover a URL: its host, the domains above it, and its host with leading path parts.
+
+    With ``depth``, from :func:`deepest_entry`, only entries that such a list can
+    hold, so URLs with thousands of folders cost no more than others.
+    """
     parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)(?::\d*)?([^?#]*)"
     host = F.lower(F.regexp_extract(url, parts, 1))
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     folders = F.filter(F.split(F.lower(F.regexp_extract(url, parts, 2)), "/"), lambda p: p != "")
+    highest = F.lit(1)
+    if depth is not None:
+        highest = F.greatest(F.size(labels) - depth["labels"] + 1, F.lit(1))
+        folders = F.slice(folders, F.lit(1), depth["parts"])
+    domains = F.transform(F.sequence(highest, F.size(labels)),
+                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     paths = F.aggregate(folders, F.array(host), lambda found, p: F.concat(found, F.array(F.concat_ws("/", F.element_at(found, -1), p))))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
@@ -51,8 +67,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     # Lists are small beside captures, so they are copied to each part of a busy host.
     intervals = active_intervals(changes).withColumn("salt", salts)
-    rows = captures.select("page_id", "url", "fetched_at").withColumns({
-        "salt": F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"), "entry": F.explode_outer(url_entries(F.col("url")))})
+    rows = captures.select("page_id", "url", "fetched_at", deepest_entry(changes).alias("depth")).withColumns({
+        "salt": F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"), "entry": F.explode_outer(url_entries(F.col("url"), F.col("depth")))})
     found = rows.alias("c").join(intervals.alias("i"), F.expr(
         "c.entry = i.entry AND c.salt = i.salt AND c.fetched_at >= i.active_from "
         "AND (i.active_to IS NULL OR c.fetched_at < i.active_to)"), "left")

@@ -127,6 +127,20 @@ def test_repeated_passages(docs, texts, window):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
 
 
+def test_passages_are_found_in_texts_of_any_length():
+    """Equal passages have equal anchors wherever they stand, beyond 2**24 words too."""
+    rnd, span = np.random.default_rng(6), 28
+    hashes = rnd.integers(0, 2**63, (1 << 24) + 5000, dtype=np.uint64)
+    hashes[-3000:-2000] = hashes[1000:2000]
+    places = substrings.anchor_places(hashes, span)
+    assert len(places) == len(hashes) - span + 1
+    shift = len(hashes) - 4000
+    np.testing.assert_array_equal(places[1000:2000 - span + 1] + shift, places[1000 + shift:2000 + shift - span + 1])
+    few = substrings.anchor_places(hashes[:700], span, stretch=100)
+    assert few.tolist() == [i + int(np.argmin(hashes[i:i + span])) for i in range(700 - span + 1)]
+    assert len(substrings.anchor_places(hashes[:span - 1], span)) == 0
+
+
 def _tokenizer(name):
     return Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
 

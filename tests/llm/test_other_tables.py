@@ -17,6 +17,7 @@ def test_captures_are_judged_by_entries_active_when_fetched(spark):
              ("http://bad.example", 5, None), ("http://bad.example", 8, "bad.example"), ("http://notbad.example", 3, None),
              ("https://u@ok.example/ads/1?x#y", 3, "ok.example/ads"), ("https://ok.example/adsense", 3, None),
              ("http://deep.example/a/b//c/d/e/f/g?h", 3, "deep.example/a/b/c/d/e"), ("http://deep.example/a/b/c/d", 3, None),
+             ("http://deep.example/a/b/c/d/e" + "/f" * 10_000, 3, "deep.example/a/b/c/d/e"), ("http://" + "w." * 2000 + "bad.example/", 2, "bad.example"),
              ("http://both.example", 3, None), (None, 3, None), ("", 3, None), ("no url", 3, None)]
     rows = [(i, url, day[d], "extra") for i, (url, d, _) in enumerate(cases)] + [(99, "http://bad.example", None, "extra")]
     captures = spark.createDataFrame(rows + rows[:2], "page_id long, url string, fetched_at timestamp, entry string")
@@ -24,6 +25,8 @@ def test_captures_are_judged_by_entries_active_when_fetched(spark):
     assert len(found) == len(rows)
     assert {r.page_id: r.entry for r in found} == {i: c[2] for i, c in enumerate(cases)} | {99: None}
     assert all(r.blocked == (r.entry is not None) == (r.n_entries > 0) for r in found)
+    unlisted = url_lists.judge_captures(captures, changes.limit(0)).collect()
+    assert len(unlisted) == len(rows) and not any(r.blocked for r in unlisted)
 
 
 def test_neighbours_reach_high_recall_with_exact_scores_and_ties(spark, monkeypatch):
