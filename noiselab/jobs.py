@@ -393,6 +393,17 @@ def land_event_window(spark: SparkSession, root: str, url: str, start=WEATHER_WI
                                   event_service.http_answers(url), out, max_rounds)
 
 
+def fetch_event_window(spark: SparkSession, root: str, url: str, start=WEATHER_WINDOW[0], end=WEATHER_WINDOW[1],
+                       out: str | None = None, max_rounds: int = 5) -> DataFrame:
+    """Fetch the aircraft events of a window from the event service, hour by hour for every station area.
+
+    Takes what ``land_event_window`` takes; ``<out>/open_slices`` lists the hours that could not be fetched.
+    """
+    out = out or store.job_location(spark, "fetch_event_window", root)
+    return land.fetch_event_window(ing.slice_grid(tables.stations(spark, root), start, end),
+                                   event_service.http_answers(url), out, max_rounds=max_rounds)
+
+
 def import_weather_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Import the delivered weather workbooks into one table of daily observations.
 

@@ -19,8 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noiselab.schemas import FEED_RESPONSES
+from noiselab.schemas import AIRCRAFT_LABELS, FEED_FIELD_NAMES, FEED_RESPONSES
 from noiselab.sources import store
+from noiselab.sources.feed import exploded_rows, parse_envelopes
 
 log = logging.getLogger(__name__)
 
@@ -69,3 +70,17 @@ def land_event_window(slices: DataFrame, answers: Callable[[DataFrame], DataFram
     if still_open:
         log.warning("%d slices have no usable answer; they are listed in %s", still_open, left)
     return landed.join(slices.select(*SLICE).distinct(), list(SLICE), "left_semi")
+
+
+def fetch_event_window(slices: DataFrame, answers: Callable[[DataFrame], DataFrame], out: str,
+                       labels=AIRCRAFT_LABELS, max_rounds: int | None = 5) -> DataFrame:
+    """Events with the given labels in the slices, from the service's answers as :func:`land_event_window` lands them.
+
+    Answers are stored before they are decoded, so no action on the result asks the
+    service again, and the slices it lacks are listed in ``<out>/open_slices``. Rows
+    outside their slice or with a wrong number of values are left out. Columns: the 24
+    feed fields and ``fetched_at``.
+    """
+    landed = land_event_window(slices, answers, out, max_rounds)
+    rows = exploded_rows(parse_envelopes(landed.where("usable"))).where("in_window")
+    return rows.where(F.col("label").isin(list(labels))).select(*FEED_FIELD_NAMES, "fetched_at")
