@@ -128,6 +128,17 @@ def approx_exploration_set(spark: SparkSession, root: str, start=SHORT_WINDOW[0]
     return expl.exploration_set(tables.noise_events(spark, root), start, end, exact=False)
 
 
+def exploration_quartiles(spark: SparkSession, root: str, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1],
+                          out: str | None = None) -> DataFrame:
+    """Exact quartiles and extremes of altitude, level and distance in the exploration set, for box plots.
+
+    Writes the set to ``<out>/exploration_set`` first, as the search reads it several times.
+    """
+    path = f"{out or store.job_location(spark, 'exploration_quartiles', root)}/exploration_set"
+    version = store.write_version(exploration_set(spark, root, start, end), path)
+    return expl.exploration_quartiles(store.read_version(spark, path, version))
+
+
 def exploration_cut_points(spark: SparkSession, root: str, start=SHORT_WINDOW[0], end=SHORT_WINDOW[1]) -> DataFrame:
     """Cut points and row counts of each exploration cleaning step."""
     return expl.exploration_cut_points(tables.noise_events(spark, root), start, end)
@@ -282,14 +293,20 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
     return qual.distinct_events(tables.noise_events(spark, root))
 
 
-def event_value_bounds(spark: SparkSession, root: str) -> DataFrame:
-    """Bounds and non-null counts of time, altitude and level."""
-    return qual.event_value_bounds(tables.noise_events(spark, root))
+def event_value_bounds(spark: SparkSession, root: str, footers: int = 0) -> DataFrame:
+    """Bounds and non-null counts of time, altitude and level.
+
+    With ``footers=1`` they come from the Parquet footers alone, see :func:`noiselab.sources.tables.footer_session`.
+    """
+    return qual.event_value_bounds(tables.noise_events(tables.footer_session(spark) if footers else spark, root))
 
 
-def profile_event_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Name, type and non-null count of every store column."""
-    return qual.profile_event_columns(tables.noise_events(spark, root))
+def profile_event_columns(spark: SparkSession, root: str, footers: int = 0) -> DataFrame:
+    """Name, type and non-null count of every store column.
+
+    With ``footers=1`` they come from the Parquet footers alone, see :func:`noiselab.sources.tables.footer_session`.
+    """
+    return qual.profile_event_columns(tables.noise_events(tables.footer_session(spark) if footers else spark, root))
 
 
 def unknown_station_events(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 * Exact quantiles use ``percentile``, whose partial buffers hold one entry per
   distinct value. Levels are recorded at 0.1 dB, so the buffer is bounded by
-  the recording precision, not by the row count. ``percentile_approx`` (a
-  mergeable sketch with a stated rank error) is the choice for continuous
-  columns and very large windows.
+  the recording precision, not by the row count. On continuous columns, where
+  that buffer would hold every value, :func:`refined_quantiles` finds the same
+  values with bounded buffers. ``percentile_approx`` (a mergeable sketch with a
+  stated rank error) is the choice where a close value will do.
 * Fits are built from ``var_pop``/``covar_pop``, which combine map-side and are
   numerically stable. A fit is null when it is undefined (fewer than two rows,
   a constant regressor) instead of failing on a zero divisor.
@@ -53,6 +54,67 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = Tru
             .select("prob", F.get(F.col("_v"), F.col("_i")).cast("double").alias("value")))
 
 
+def refined_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles of continuous columns: ``column_name``, ``prob``, ``value`` and ``non_null``.
+
+    The values are those of :func:`quantiles`. A quantile lies between two order
+    statistics. For each of them, a sketch of ``accuracy`` entries gives two values
+    close by, exact counts say on which side of these it lies, and the next pass
+    looks only between them. That divides the rows in question by about
+    ``accuracy / 4`` each time, and the last ``accuracy`` of them are sorted. So no
+    buffer grows with the rows, and a trillion rows take three passes of two
+    aggregates. ``df`` is read each time: pass a stored table. NaN counts as the
+    largest value; a column without values has null quantiles.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    counts = values.agg(*[F.count(c).alias(c) for c in cols]).first()
+    places = {(c, p): float(p) * (counts[c] - 1) for c in cols for p in probs if counts[c]}
+    found: dict[tuple[str, int], float] = {}
+    # Where each order statistic is sought: a condition on rows, and its number among the rows that meet it.
+    spans = {(c, r): (F.lit(True), r, counts[c]) for (c, _), at in places.items() for r in (math.floor(at), math.ceil(at))}
+    while spans:
+        few = {key: span for key, span in spans.items() if span[2] <= accuracy}
+        many = {key: span for key, span in spans.items() if span[2] > accuracy}
+        near = []
+        for (c, _), (inside, k, n) in few.items():
+            near.append(F.array(F.get(F.sort_array(F.collect_list(F.when(inside, F.col(c)))), k)))
+        for (c, _), (inside, k, n) in many.items():
+            around = [min(max(k / n + d / accuracy, 0.0), 1.0) for d in (-2, 2)]
+            near.append(F.percentile_approx(F.when(inside, F.col(c)), around, accuracy))
+        cuts = values.agg(*[a.alias(f"_{i}") for i, a in enumerate(near)]).first()
+        found |= {key: cuts[i][0] for i, key in enumerate(few)}
+        spans = {}
+        if many:
+            cuts = dict(zip(many, cuts[len(few):]))
+            sides = [F.struct(*[F.count(F.when(inside & side, 1)) for cut in cuts[key]
+                                for side in (F.col(key[0]) < cut, F.col(key[0]) <= cut)])
+                     for key, (inside, _, _) in many.items()]
+            below = values.agg(*[a.alias(f"_{i}") for i, a in enumerate(sides)]).first()
+            for (key, (inside, k, n)), (under_a, to_a, under_b, to_b) in zip(many.items(), below):
+                column, (a, b) = F.col(key[0]), cuts[key]
+                if under_a <= k < to_a:
+                    found[key] = a
+                elif under_b <= k < to_b:
+                    found[key] = b
+                elif k < under_a:
+                    spans[key] = (inside & (column < a), k, under_a)
+                elif k < under_b:
+                    spans[key] = (inside & (column > a) & (column < b), k - to_a, under_b - to_a)
+                else:
+                    spans[key] = (inside & (column > b), k - to_b, n - to_b)
+
+    def value(c: str, p: float) -> float | None:
+        if not counts[c]:
+            return None
+        at = places[c, p]
+        low, high = found[c, math.floor(at)], found[c, math.ceil(at)]
+        return low if low == high else (math.ceil(at) - at) * low + (at - math.floor(at)) * high
+
+    return df.sparkSession.createDataFrame(
+        [(c, float(p), value(c, p), counts[c]) for c in cols for p in probs],
+        "column_name string, prob double, value double, non_null long")
+
+
 def quantile_bounds(df: DataFrame, col: str, lo: float, hi: float, exact: bool = True,
                     accuracy: int = 10000) -> Column:
     """A scalar-subquery struct ``(lo, hi)`` of two quantiles of ``col``."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from noiselab.functions import from_epoch
 from noiselab.operators.cleaning import aircraft_events, drop_incomplete
 from noiselab.operators.stats import (
-    bootstrap_fits, linear_fit, quantile_bounds, quantiles, trend_band, two_regressor_fit,
+    bootstrap_fits, linear_fit, quantile_bounds, quantiles, refined_quantiles, trend_band, two_regressor_fit,
 )
 from noiselab.schemas import EXPLORATION_ALTITUDE, EXPLORATION_COLUMNS, EXPLORATION_TRIM, SHORT_WINDOW
 
@@ -94,6 +94,11 @@ def altitude_trend_band(events: DataFrame, start=SHORT_WINDOW[0], end=SHORT_WIND
     return trend_band(distinct, "altitude", "SEL_dB", replicates, ci, points, seed)
 
 
+def exploration_quartiles(stored: DataFrame, probs=(0.0, 0.25, 0.5, 0.75, 1.0)) -> DataFrame:
+    """Exact quartiles and extremes of altitude, level and distance in a stored exploration set, for its box plots."""
+    return refined_quantiles(stored, ["altitude", "SEL_dB", "distance"], probs)
+
+
 def _all_aircraft_levels(events: DataFrame) -> DataFrame:
     return aircraft_events(events).where(F.col("SEL_dB").isNotNull())
 

@@ -21,6 +21,13 @@ FROM d, q
 WHERE d.SEL_dB BETWEEN q.lo AND q.hi AND d.altitude BETWEEN 500 AND 40000
 """
 
+EXPLORATION_QUARTILES_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS prob,
+       unnest(coalesce(quantile_cont({c}, [0.0, 0.25, 0.5, 0.75, 1.0]), [NULL, NULL, NULL, NULL, NULL])) AS value,
+       count({c}) AS non_null
+FROM ({EXPLORATION_SET_SQL}) e
+""" for c in ("altitude", "SEL_dB", "distance"))
+
 EXPLORATION_CUT_POINTS_SQL = f"""
 WITH w AS ({_WINDOW}), d AS ({_DISTINCT}), q AS ({_CUTS}),
 t AS (SELECT d.* FROM d, q WHERE d.SEL_dB BETWEEN q.lo AND q.hi)
@@ -89,6 +96,7 @@ WHERE a.SEL_dB IS NULL AND a.altitude IS NOT NULL AND a.distance IS NOT NULL
 
 REFERENCE_SQL = {
     "exploration_set": EXPLORATION_SET_SQL,
+    "exploration_quartiles": EXPLORATION_QUARTILES_SQL,
     "exploration_cut_points": EXPLORATION_CUT_POINTS_SQL,
     "altitude_trend": ALTITUDE_TREND_SQL,
     "level_quantiles": LEVEL_QUANTILES_SQL,

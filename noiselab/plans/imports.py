@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from noiselab.plans.fleet import load_fleet_register
 from noiselab.sources import store
-from noiselab.sources.workbooks import first_sheets, fleet_rows, weather_rows
+from noiselab.sources.workbooks import FLEET_HEADER, WEATHER_HEADER, first_sheets, fleet_rows, weather_rows
 
 WORKBOOK_KEYS = ("workbook_id", "sheet_row")
+HEADER_ROWS = {"weather": WEATHER_HEADER, "fleet": FLEET_HEADER}
 
 
 def weather_table(sheets: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def import_workbooks(workbooks: DataFrame, kind: str, to_table, out: str) -> Dat
     def written(rows: DataFrame, name: str) -> DataFrame:
         return store.read_version(spark, f"{out}/{name}", store.write_version(rows, f"{out}/{name}"))
 
-    sheets = written(first_sheets(chosen), f"{kind}_sheets")
+    sheets = written(first_sheets(chosen, HEADER_ROWS[kind]), f"{kind}_sheets")
     store.write_version(sheets.where(F.col("problem").isNotNull()).select("workbook_id", "file_name", "problem"),
                         f"{out}/unreadable_{kind}_workbooks")
     return written(to_table(sheets), kind)

@@ -36,6 +36,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application in which bounds and counts of whole Parquet tables come from file footers.
+
+    Footers without statistics, for instance of a column holding NaN, fail such a query.
+    """
+    other = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if other.conf.isModifiable(name):
+            other.conf.set(name, value)
+    # Spark pushes aggregates only into its newer Parquet source.
+    other.conf.set("spark.sql.sources.useV1SourceList", "")
+    other.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return other
+
+
 def noise_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "noise_events")
 
