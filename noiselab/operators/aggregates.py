@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from noiselab.functions import bucket_start, pair_label, utc_date
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-null values of a column."""
-    return df.where(F.col(col).isNotNull()).select(col).distinct()
-
-
 def value_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per column: name, min and max as double, non-null count."""
     aggs = []
@@ -33,12 +28,6 @@ def value_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def row_count(df: DataFrame, wanted: int | None = None) -> dict:
-    """Row count (an action), whether it is empty and, with ``wanted``, whether fewer rows came back."""
-    n = df.count()
-    return {"rows": n, "empty": n == 0, "short": wanted is not None and n < wanted}
-
-
 def profile_columns(df: DataFrame) -> DataFrame:
     """Position, name, Spark SQL type and non-null count of every column, plus the row count."""
     fields = df.schema.fields
@@ -63,11 +52,6 @@ def mean_by_station(df: DataFrame) -> DataFrame:
     return level_stats(df, ["location_long", "location_short"])
 
 
-def type_stats(df: DataFrame, label_col: str = "aircraft", min_count: int = 10) -> DataFrame:
-    """Mean level and count per label, keeping labels with at least ``min_count`` rows."""
-    return level_stats(df, [label_col]).where(F.col("events") >= min_count)
-
-
 def frequent_values(df: DataFrame, col: str, min_count: int = 20) -> DataFrame:
     """Count per non-null value, keeping values with at least ``min_count`` rows."""
     return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("events"))

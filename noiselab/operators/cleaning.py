@@ -1,13 +1,14 @@
-"""Projections, filters and duplicate removal."""
+"""Filters on windows, ranges, choices and incomplete rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noiselab.functions import as_date, epoch_of_day, is_finite_positive
+from noiselab.functions import as_date, epoch_of_day
+from noiselab.operators.ranking import preview
 from noiselab.schemas import AIRCRAFT_LABELS
 
 
@@ -42,14 +43,6 @@ def aircraft_events(events: DataFrame, start=None, end=None) -> DataFrame:
     return filter_window(events, start, end, AIRCRAFT_LABELS)
 
 
-def project(df: DataFrame, columns: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Select columns in the given order, then rename some of them."""
-    out = df.select(*columns)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
 def drop_incomplete(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
     """Drop rows with a null (or NaN) in any of ``subset``, or in any column."""
     return df.na.drop(how="any", subset=list(subset) if subset is not None else None)
@@ -73,33 +66,8 @@ def drop_header_rows(df: DataFrame, col: str, marker: str) -> DataFrame:
     return df.where(~F.col(col).eqNullSafe(F.lit(marker)))
 
 
-def keep_positive(df: DataFrame, col: str, finite: bool = True) -> DataFrame:
-    """Keep values above zero; with ``finite`` the value must also be present and finite."""
-    cond: Column = is_finite_positive(col) if finite else (F.col(col) > 0)
-    return df.where(cond)
-
-
-def dedupe_events(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Collapse rows equal in ``columns`` (all columns by default); nulls compare equal."""
-    return df.dropDuplicates(list(columns)) if columns is not None else df.dropDuplicates()
-
-
-def trim_quantiles(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99, exact: bool = True,
-                   accuracy: int = 10000) -> DataFrame:
-    """Keep rows whose ``col`` lies between its ``lo`` and ``hi`` quantiles, inclusive.
-
-    The cut points are one scalar subquery over ``df`` (exact with linear
-    interpolation, or from a quantile sketch with ``exact=False``).
-    """
-    from noiselab.operators.stats import quantile_bounds
-
-    cut = quantile_bounds(df, col, lo, hi, exact=exact, accuracy=accuracy)
-    return df.where(F.col(col).between(cut["lo"], cut["hi"]))
-
-
 def lookup_station_day(df: DataFrame, station: str, day, station_col: str = "station",
                        date_col: str = "date") -> DataFrame:
-    """The first row for one station and day (at most one row)."""
-    from noiselab.functions import as_date
-
-    return df.where((F.col(station_col) == F.lit(station)) & (F.col(date_col) == F.lit(as_date(day)))).limit(1)
+    """The row of one station and day, at most one; of several, the first by the order of their values."""
+    found = df.where((F.col(station_col) == F.lit(station)) & (F.col(date_col) == F.lit(as_date(day))))
+    return preview(found, df.columns, 1)

@@ -31,13 +31,6 @@ def number_rows(df: DataFrame, order: Sequence, name: str = "position",
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
 
 
-def sort_by(df: DataFrame, cols: Sequence, ascending: bool = True) -> DataFrame:
-    """Sort with nulls last."""
-    order = [(F.col(c) if isinstance(c, str) else c) for c in cols]
-    order = [c.asc_nulls_last() if ascending else c.desc_nulls_last() for c in order]
-    return df.orderBy(*order)
-
-
 def quietest(stats: DataFrame, k: int = 5, mean: str = "mean_sel_db", label: str = "aircraft") -> DataFrame:
     """The ``k`` lowest means, ties by label ascending, with their 0-based position."""
     top = stats.orderBy(F.col(mean).asc_nulls_last(), F.col(label).asc()).limit(k)
@@ -50,13 +43,6 @@ def loudest(stats: DataFrame, k: int = 5, mean: str = "mean_sel_db", label: str
     return number_rows(top, [mean, label])
 
 
-def top_n_distinct(df: DataFrame, key: str, order: Sequence, n: int = 10) -> DataFrame:
-    """The ``n`` best distinct keys: the best row per key first, then the top ``n``."""
-    best = best_per_key(df, [key], order)
-    top = best.orderBy(*_order(list(order) + [key])).limit(n)
-    return number_rows(top, list(order) + [key])
-
-
 def preview(df: DataFrame, order: Sequence, n: int = 5) -> DataFrame:
     """The first ``n`` rows under ``order``."""
     return df.orderBy(*_order(order)).limit(n)

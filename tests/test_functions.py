@@ -8,9 +8,11 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from noiselab import functions as nf
+from noiselab.operators.cleaning import lookup_station_day
 
 EPOCHS = st.integers(min_value=0, max_value=4_102_444_800)  # 1970 up to 2100
 SPACE = st.sampled_from([" ", "\t", " ", " ", "\n", ""])
@@ -83,3 +85,16 @@ def test_floor_time_resolutions(spark):
     got = df.select(*[nf.floor_time("t", r).alias(r) for r in ("15min", "30min", "1H")]).first()
     base = dt.datetime(2025, 3, 1)
     assert [got["15min"], got["30min"], got["1H"]] == [base + dt.timedelta(minutes=m) for m in (45, 30, 0)]
+
+
+def test_labels_are_formatted_and_cut_at_the_code(spark):
+    df = spark.createDataFrame([("Model A (long)", "QA11"), (None, "QA11")], "type string, code string")
+    got = df.select(nf.format_label("%s (%s)", "type", "code").alias("label"), nf.label_prefix(nf.pair_label("type", "code")).alias("type"))
+    assert [tuple(r) for r in got.limit(1).collect()] == [("Model A (long) (QA11)", "Model A")]
+
+
+def test_a_station_day_is_looked_up_the_same_way_each_time(spark):
+    df = spark.createDataFrame([("a", "2025-03-01", 61.0), ("a", "2025-03-01", 60.0), ("a", "2025-03-02", 1.0), ("b", None, 2.0)],
+                               "station string, date string, sel_db double").withColumn("date", F.col("date").cast("date"))
+    assert [r.sel_db for r in lookup_station_day(df, "a", "2025-03-01").collect()] == [60.0]
+    assert lookup_station_day(df, "b", "2025-03-01").count() == 0
