@@ -366,19 +366,16 @@ def ingest_event_store(spark: SparkSession, root: str, out: str | None = None) -
 def merge_refetched_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the landed responses into the stored events, replacing re-fetched windows; returns the merge.
 
-    The stored events are laid out by day in ``<out>/events``; then only the days of re-fetched windows are written anew.
+    Writes the merged store to ``<out>/events``, laid out by day.
     """
     out = out or store.job_location(spark, "merge_refetched_windows", root)
-    path = _day_store(spark, root, out)
-    ing.merge_into_store(path, tables.feed_responses(spark, root), tables.stations(spark, root))
-    return store.read_current(spark, path, partition_by="event_date").select(*NOISE_EVENTS.names)
+    _merge_stored_events(spark, root, f"{out}/events")
+    return store.read_current(spark, f"{out}/events", partition_by="event_date").select(*NOISE_EVENTS.names)
 
 
-def _day_store(spark: SparkSession, root: str, out: str) -> str:
-    """Write the stored events to ``<out>/events``, partitioned by day."""
-    events = tables.noise_events(spark, root).withColumn("event_date", utc_date("time"))
-    store.write_version(events, f"{out}/events", "event_date")
-    return f"{out}/events"
+def _merge_stored_events(spark: SparkSession, root: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the stored events with the landed responses merged in to ``path``; returns the batch's days before and after."""
+    return ing.merge_into_store(path, tables.feed_responses(spark, root), tables.stations(spark, root), tables.noise_events(spark, root))
 
 
 def daily_noise_corrections(spark: SparkSession, root: str, out: str | None = None,
@@ -389,9 +386,8 @@ def daily_noise_corrections(spark: SparkSession, root: str, out: str | None = No
     ``<out>/daily_noise``, which the catalog's view ``view`` shows.
     """
     out = out or store.job_location(spark, "daily_noise_corrections", root)
-    path = _day_store(spark, root, out)
-    before, after = ing.merge_into_store(path, tables.feed_responses(spark, root), tables.stations(spark, root))
-    merged = store.read_current(spark, path, partition_by="event_date")
+    before, after = _merge_stored_events(spark, root, f"{out}/events")
+    merged = store.read_current(spark, f"{out}/events", partition_by="event_date")
     store.write_version(wx.station_daily_noise(
         merged.where("time IS NOT NULL AND location_long IS NOT NULL"), None, None), f"{out}/daily_noise")
     store.publish_view(spark, f"{out}/daily_noise", view)

@@ -55,6 +55,16 @@ def store_windows(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(F.col("envelope_ok")).select(*WINDOW_KEY).distinct()
 
 
+def _covered_hours(envelopes: DataFrame) -> DataFrame:
+    """For each UTC hour that usable responses cover: the areas whose window starts with it, and when its responses landed."""
+    last = F.greatest(F.col("window_start"), F.col("window_end") - 1)
+    hours = F.sequence(floor_epoch("window_start", 3600), last - F.pmod(last, F.lit(3600)), F.lit(3600).cast("long"))
+    covered = envelopes.where(F.col("envelope_ok")).select(*WINDOW_KEY, "fetched_at", F.explode(hours).alias("hour"))
+    return covered.groupBy("hour").agg(
+        F.collect_set(F.when(F.col("hour") == F.col("window_start"), F.col("area"))).alias("areas"),
+        F.collect_set("fetched_at").alias("landings"))
+
+
 def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: DataFrame) -> DataFrame:
     """Upsert a batch of responses into the store, replacing each window the batch fetched again.
 
@@ -65,43 +75,50 @@ def merge_refetched_windows(store: DataFrame, responses: DataFrame, stations: Da
     one of the batch's windows once stored (its station is unlisted or of
     another area) is inserted only when the store does not already hold it,
     so merging the same batch twice gives the same store.
+
+    Stored rows are judged where they lie. Only those that landed with a
+    response of the batch can equal its rows, so only these are moved to be compared.
     """
     row_cols = [*FEED_FIELD_NAMES, "fetched_at"]
-    windows = store_windows(parse_envelopes(responses)).withColumn("_hit", F.lit(True))
+    # One row per hour, however many events the hours have.
+    hours = F.broadcast(_covered_hours(parse_envelopes(responses)))
     areas = stations.select("location_long", "area").distinct()
 
     def with_window(df: DataFrame) -> DataFrame:
-        return (df.join(areas, "location_long", "left")
-                .withColumn("window_start", floor_epoch("time", 3600))
-                .join(windows, list(WINDOW_KEY), "left"))
-
-    kept = with_window(store.select(*row_cols)).where(F.col("_hit").isNull()).select(*row_cols)
-    batch = with_window(store_rows(responses).select(*row_cols))
-    replacing = batch.where(F.col("_hit")).select(*row_cols)
-    stray = batch.where(F.col("_hit").isNull()).select(*row_cols)
+        placed = df.select(*row_cols).join(areas, "location_long", "left").withColumn("hour", floor_epoch("time", 3600)).join(hours, "hour", "left")
+        return placed.withColumn("replaced", F.coalesce(F.array_contains("areas", F.col("area")), F.lit(False)))
+
+    kept = with_window(store).where(~F.col("replaced"))
+    landed = kept.where(F.array_contains("landings", F.col("fetched_at"))).select(*row_cols).alias("s")
+    batch = with_window(store_rows(responses)).alias("b")
     # Batch rows always have a time, so time is a plain equi-join key; the rest compare null-safe.
-    same = [kept["time"] == stray["time"]] + [kept[c].eqNullSafe(stray[c]) for c in row_cols if c != "time"]
-    held = kept.join(stray, same, "left_semi").distinct()
-    new_stray = stray.join(held, [stray[c].eqNullSafe(held[c]) for c in row_cols], "left_anti")
-    return kept.unionByName(replacing).unionByName(new_stray)
+    held = [~F.col("b.replaced"), F.col("b.time") == F.col("s.time")] + [
+        F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in row_cols if c != "time"]
+    return kept.select(*row_cols).unionByName(batch.join(landed, held, "left_anti").select(*row_cols))
 
 
-def merge_into_store(path: str, responses: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_into_store(path: str, responses: DataFrame, stations: DataFrame,
+                     events: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of responses into the stored events at ``path``, touching only the days that the batch covers.
 
     Only these days are read, and written as their new contents; the files of all
     other days stay as they are. Returns the rows of these days before and after.
+
+    ``events`` are stored events that are not laid out by day yet. They take the
+    place of those at ``path`` and are laid out and merged in one write.
     """
     spark = responses.sparkSession
     # One row per day at most, as rows of a window lie in its hour.
     days = [r["day"] for r in store_windows(parse_envelopes(responses)).select(
         utc_date("window_start").alias("day")).distinct().collect()]
-    before = versions.read_current(spark, path, partition_by="event_date").where(F.col("event_date").isin(days))
-    merged = merge_refetched_windows(before, responses, stations).withColumn("event_date", utc_date("time"))
-    if not days:
+    stored = versions.read_current(spark, path, partition_by="event_date") if events is None else events.withColumn(
+        "event_date", utc_date("time"))
+    before = stored.where(F.col("event_date").isin(days))
+    if events is None and not days:
         return before, before
-    version = versions.write_version(merged, path, "event_date", partitions=[str(d) for d in days])
-    return before, versions.read_version(spark, path, version, before.schema)
+    merged = merge_refetched_windows(before if events is None else stored, responses, stations).withColumn("event_date", utc_date("time"))
+    version = versions.write_version(merged, path, "event_date", partitions=[str(d) for d in days] if events is None else None)
+    return before, versions.read_version(spark, path, version, before.schema).where(F.col("event_date").isin(days))
 
 
 def noise_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -69,3 +69,22 @@ def test_merged_store_and_corrections_over_the_stored_tables(spark, tmp_path):
     both = changed.join(daily(whole), ["date", "station"], "left")
     assert changed.count() > 0 and both.where("NOT (events_after <=> coalesce(events, 0)) OR abs(sel_db_after - sel_db) > 1e-9").count() == 0
     assert_same_rows(spark.table("corrected_daily_noise").toPandas(), daily(whole).toPandas())
+
+
+def test_merging_writes_each_stored_row_once(spark, tmp_path):
+    root, out = folder("sf0.001"), tmp_path / "corrections"
+    jobs.daily_noise_corrections(spark, root, str(out))
+    merged = store.read_current(spark, str(out / "events"), partition_by="event_date").count()
+    assert merged > 0 and spark.read.parquet(str(out / "events" / "data")).count() == merged
+
+
+def test_rows_outside_the_batch_windows_are_inserted_once(spark):
+    """Made-up rows of an unlisted station and of the other area, which no window of the batch replaces."""
+    stray = [event(time=DAY + 60, location_long="Unlisted"), event(time=DAY + 61, location_long=None)]
+    batch = _response(spark, 1, 0, [event(time=DAY + 60), *stray])
+    stored = events_df(spark, [*stray, event(time=DAY + 60, SEL_dB=1.0)])
+    once = ingest.merge_refetched_windows(stored, batch, stations_df(spark))
+    # Equal stored rows that landed at another time are other rows.
+    assert once.count() == 5
+    twice = ingest.merge_refetched_windows(once, batch, stations_df(spark))
+    assert twice.exceptAll(once).count() == 0 and twice.count() == 5
