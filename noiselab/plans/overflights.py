@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from noiselab.functions import from_epoch
 from noiselab.operators.cleaning import aircraft_events
-from noiselab.schemas import FEED_FIELD_NAMES, OVERFLIGHT_GAP
+from noiselab.plans.quality import distinct_events
+from noiselab.schemas import OVERFLIGHT_GAP
 
 
 def overflights(events: DataFrame, gap: int = OVERFLIGHT_GAP) -> DataFrame:
@@ -19,7 +20,7 @@ def overflights(events: DataFrame, gap: int = OVERFLIGHT_GAP) -> DataFrame:
     ties to the smallest name.
     """
     passes = aircraft_events(events).where(F.col("time").isNotNull() & F.col("hex_s").isNotNull())
-    distinct = passes.select(*FEED_FIELD_NAMES).distinct()
+    distinct = distinct_events(passes)
     # Times are whole seconds, so half a second more than the gap decides events exactly one gap apart.
     flight = F.session_window(from_epoch("time"), f"{gap * 1000 + 500} milliseconds")
     heard = F.when(F.col("SEL_dB").isNotNull() & F.col("location_long").isNotNull(),

@@ -1,10 +1,11 @@
 """Checks and summaries of the event store itself.
 
 Repeated feed rows are identified by all 24 feed fields (nulls equal, text
-exact), ignoring the landing time. Collapsing them is one ``groupBy`` over
-those fields; Spark combines copies map-side, so a group of copies holding a
-large share of the rows is reduced to one partial row per task before the
-shuffle.
+exact), ignoring the landing time. Equal rows have equal hashes, so rows are
+first counted by a hash, which takes a few bytes a row. A row whose hash is
+alone has no copy and needs no grouping; only the others are grouped by all
+fields. Spark combines copies map-side, so a group of copies holding a large
+share of the rows is reduced to one partial row per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noiselab.functions import from_epoch, utc_date
+from noiselab.llm.staging import written
 from noiselab.operators.aggregates import profile_columns, value_bounds
 from noiselab.operators.cleaning import aircraft_events
 from noiselab.schemas import AIRCRAFT_LABELS, DASHBOARD_ALTITUDE, DASHBOARD_LEVEL, FEED_FIELD_NAMES
@@ -20,8 +22,13 @@ from noiselab.schemas import AIRCRAFT_LABELS, DASHBOARD_ALTITUDE, DASHBOARD_LEVE
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per distinct event: the 24 fields, the earliest landing time and the copy count."""
-    return events.groupBy(*FEED_FIELD_NAMES).agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.count(F.lit(1)).alias("copies"))
+    hashed = events.select(*FEED_FIELD_NAMES, "fetched_at", F.xxhash64(*FEED_FIELD_NAMES).alias("hash"))
+    # Written first, so that Spark knows how few they are and leaves the events where they lie.
+    shared = written(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "shared-hashes")
+    single = hashed.join(shared, "hash", "left_anti").select(
+        *FEED_FIELD_NAMES, F.col("fetched_at").alias("first_fetched_at"), F.lit(1).cast("long").alias("copies"))
+    return single.unionByName(hashed.join(shared, "hash", "left_semi").groupBy(*FEED_FIELD_NAMES).agg(
+        F.min("fetched_at").alias("first_fetched_at"), F.count(F.lit(1)).alias("copies")))
 
 
 def event_value_bounds(events: DataFrame) -> DataFrame:
@@ -63,9 +70,8 @@ def event_quality_report(events: DataFrame, stations: DataFrame) -> DataFrame:
     over the distinct rows and ``repeat_rows`` is rows minus distinct rows.
     """
     known = _known_stations(stations)
-    collapsed = events.groupBy(*FEED_FIELD_NAMES).agg(F.count(F.lit(1)).alias("_copies"))
-    marked = collapsed.join(known, "location_long", "left")
-    copies = F.col("_copies")
+    marked = distinct_events(events).join(known, "location_long", "left")
+    copies = F.col("copies")
     level, alt = F.col("SEL_dB"), F.col("altitude")
 
     def weighted(cond):

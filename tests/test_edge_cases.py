@@ -13,6 +13,7 @@ from noiselab.operators.joins import attach_coordinates
 from noiselab.plans import dashboard as dash
 from noiselab.plans import exploration as expl
 from noiselab.plans import fleet as fl
+from noiselab.plans import quality
 from noiselab.plans import weather as wx
 from noiselab.schemas import FEED_FIELDS, FLEET_REGISTER, NOISE_EVENTS, STATIONS, WEATHER_DAILY
 
@@ -201,3 +202,13 @@ def test_station_fit_is_null_for_constant_level(spark):
     assert got["Beta"].slope == pytest.approx(0.01) and got["Beta"].r2 == pytest.approx(1.0)
     by_type = expl.noise_regression_by_type(events_df(spark, rows[:5])).collect()[0]
     assert by_type.slope == pytest.approx(0.0)
+
+
+def test_only_rows_with_equal_hashes_are_grouped(spark):
+    # Nulls don't change a hash, so the first two rows share one without being equal.
+    rows = [event(callsign="A", type=None), event(callsign=None, type="A"), event(SEL_dB=61.0), event(SEL_dB=61.0), event(SEL_dB=62.0)]
+    found = quality.distinct_events(events_df(spark, rows))
+    assert sorted((r.callsign or "", r.type or "", r.SEL_dB, r.copies) for r in found.collect()) == sorted(
+        (r["callsign"] or "", r["type"] or "", r["SEL_dB"], n) for r, n in zip([*rows[:3], rows[4]], (1, 1, 2, 1)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate [time") < plan.index("Join LeftSemi")
