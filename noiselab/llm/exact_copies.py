@@ -66,8 +66,12 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     groups = staging.written(copy_groups(docs), "copies")
     # The prefix test is true for equal hashes only. Unlike an equality it is no join key, so only rows with a matching id are hashed.
-    same = F.expr(SAME_ID) & F.startswith(F.sha2(folded(F.col("d.text")), 256), F.col("c.text_hash"))
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id", "text_hash")
+    same = F.expr(SAME_ID) & (F.col("c.text_hash").isNull() | F.startswith(F.sha2(folded(F.col("d.text")), 256), F.col("c.text_hash")))
+    shared_ids = staging.written(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-ids")
+    # An id of one row needs no hash to tell its text. Such a short list can reach all tasks, so texts stay where they are.
+    dropped = staging.written(groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("d").join(
+        shared_ids.alias("c"), F.expr(SAME_ID), "left").select(
+        "d.doc_id", F.when(F.col("c.n").isNotNull(), F.col("d.text_hash")).alias("text_hash")), "dropped")
     repeated = staging.written(groups.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("doc_id", "text_hash").agg(
         F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-rows")
     kept = docs.alias("d").join(dropped.alias("c"), same, "left_anti")

@@ -253,19 +253,22 @@ def drop_similar(docs: DataFrame, words: int = 3, similarity: float = 0.9) -> Da
 
     ``words`` and ``similarity`` say what a near copy is, as in :func:`similar_groups`.
     """
-    dropped = staging.written(
-        similar_groups(docs, words, similarity).where("doc_id != component_id").select("doc_id"), "near-copies")
+    with staging.discarding() as keep:
+        dropped = keep(staging.written(
+            similar_groups(docs, words, similarity).where("doc_id != component_id").select("doc_id"), "near-copies"))
     return docs.alias("d").join(dropped.alias("c"), F.expr("d.doc_id = c.doc_id"), "left_anti")
 
 
 def _links(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """Links that join all similar documents with different shingle sets, one document standing for equal sets."""
-    entries = staging.written(_entries(docs, *shingle_levels(docs, rule.words), rule), "index-entries")
-    shared = staging.written(entries.groupBy("entry").agg(
-        F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low != high").select("entry"), "shared-entries")
-    # A written table on either side lets adaptive execution split an entry that many documents have.
-    members = staging.written(entries.join(shared, "entry", "left_semi").groupBy("entry", "set_a", "n", "rare").agg(
-        F.min("doc_id").alias("doc_id")), "index-members")
+    # The index has many rows a document, most of which no other document shares.
+    with staging.discarding() as keep:
+        entries = staging.written(_entries(docs, *shingle_levels(docs, rule.words), rule), "index-entries")
+        shared = staging.written(entries.groupBy("entry").agg(
+            F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low != high").select("entry"), "shared-entries")
+        # A written table on either side lets adaptive execution split an entry that many documents have.
+        members = keep(staging.written(entries.join(shared, "entry", "left_semi").groupBy("entry", "set_a", "n", "rare").agg(
+            F.min("doc_id").alias("doc_id")), "index-members"))
     leaders = staging.written(members.groupBy("entry").agg(
         F.min(F.struct("rare", "doc_id", "n", "set_a")).alias("leader")).select("entry", "leader.*"), "leaders")
     first = staging.written(members.alias("a").join(leaders.alias("b"), "entry").where(rule.possible).select(

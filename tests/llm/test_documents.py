@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from noiselab.llm import exact_copies, id_coder, language, mixing, packing, quality, similar_documents, substrings, token_files
+from noiselab.llm import exact_copies, id_coder, language, mixing, packing, quality, similar_documents, staging, substrings, token_files
 from noiselab.llm.jobs import rotating_schedules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,6 +98,15 @@ def test_near_copies_with_appended_text_leave_the_training_data(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()} == {0, 3}
 
 
+def test_finding_near_copies_leaves_only_their_ids_on_disk(docs, texts, monkeypatch):
+    made, new_folder = [], staging.new_folder
+    monkeypatch.setattr(staging, "new_folder", lambda *a: made.append(new_folder(*a)) or made[-1])
+    kept = similar_documents.drop_similar(docs)
+    left = [Path(f).name.rpartition("-")[0] for f in made if Path(f.removeprefix("file:")).exists()]
+    assert len(made) > 1 and left == ["near-copies"]
+    assert 0 < kept.count() < len(texts)
+
+
 @pytest.mark.parametrize("part, whole", [(9, 10), (4, 5), (17, 20)])
 def test_index_keeps_every_similar_pair(part, whole):
     """Whatever shingles count as frequent, two similar sets share an index entry."""
