@@ -21,16 +21,15 @@ from tokenizers import Tokenizer
 from noiselab.llm.words import text_bytes
 
 MAX_PIECES = 400_000
-JOINED_PIECES = 256
+JOINED_PIECES = 16
 BATCH_BYTES = 1 << 20
 WIDE_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[list(b" \t\n\x0b\x0c\r")] = True
-_WORD = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
-_MARK = np.array([33 <= i < 127 and not chr(i).isalnum() for i in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# The kind of every byte, for ``bytes.translate``.
+OTHER, SPACE, WORD, MARK = range(4)
+_KINDS = bytes(SPACE if i in b" \t\n\x0b\x0c\r" else OTHER if not 33 <= i < 127 else WORD if chr(i).isalnum() else MARK
+               for i in range(256))
+_LOWER = bytes(range(256)).lower()
 
 
 class PieceEncoder:
@@ -88,11 +87,12 @@ class PieceEncoder:
         texts = texts.fill_null("")
         odd = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         raw, offsets = text_bytes(pc.if_else(pa.array(odd), "", texts) if odd.any() else texts)
+        raw = raw.tobytes()
         if self.lowers:
-            raw = _LOWER[raw]
-        space = _SPACE[raw]
+            raw = raw.translate(_LOWER)
+        kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
         begins = np.zeros(len(raw) + 1, dtype=bool)
-        begins[1:-1] = (space[1:] & ~space[:-1]) | (_MARK[raw[1:]] & _WORD[raw[:-1]])
+        begins[1:-1] = ((kinds[1:] == SPACE) & (kinds[:-1] != SPACE)) | ((kinds[1:] == MARK) & (kinds[:-1] == WORD))
         begins[offsets] = True
         begins[-1] = False
         heads = np.flatnonzero(begins)
@@ -101,9 +101,11 @@ class PieceEncoder:
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > MAX_PIECES:
             self._shrink()
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
-        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        rows = np.fromiter(map(self.known.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            rows[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn([distinct[i] for i in new.tolist()])
         self.uses[rows] += 1
         at = rows[pieces.indices.to_numpy()]
         lengths = np.diff(self.bounds)[at]

@@ -208,6 +208,18 @@ def test_id_coder_round_trip_and_damage():
         id_coder.decompress(length, [b"\x00" * len(blocks[0]), *blocks[1:]], checks)
 
 
+def test_id_coder_learns_quickly_in_full_frames():
+    """Many blocks at once: alternating extremes, a passage that recurs, and ids of every size in one stream."""
+    rnd = np.random.default_rng(2)
+    extremes = rnd.integers(0, 2, 300_000) * id_coder.LARGEST_ID
+    passages = np.tile(rnd.integers(0, 50_000, 90), 4000)
+    sizes = (1 << rnd.integers(0, id_coder.LARGEST_ID.bit_length(), 300_000)) - rnd.integers(0, 2, 300_000)
+    for ids, most in ((extremes, 150_000), (passages, 300_000), (sizes, 500_000)):
+        length, blocks, checks = id_coder.compress(ids.astype(np.uint32))
+        assert (id_coder.decompress(length, blocks, checks)[:len(ids)] == ids).all()
+        assert sum(map(len, blocks)) < most
+
+
 def test_mixing(docs, texts):
     counted = docs.withColumn("size", mixing.word_count(docs["text"]))
     rows = mixing.mix(counted, rotating_schedules(docs)).collect()
